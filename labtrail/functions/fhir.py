@@ -77,5 +77,5 @@ def drug_name(resource: Column) -> Column:
 
 def normalized_drug(drug: Column | str) -> Column:
     """Drug name trimmed of surrounding white space and lower-cased; NULL when empty."""
-    d = F.lower(F.trim(_col(drug)))
+    d = F.lower(F.regexp_replace(_col(drug), r"^\s+|\s+$", ""))
     return F.when(d != "", d)

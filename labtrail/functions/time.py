@@ -59,7 +59,7 @@ def hl7_instant_minutes(text: Column | str) -> Column:
 def valid_day(text: Column | str) -> Column:
     """DATE of an 8-digit ``yyyyMMdd`` text naming a real calendar day, else NULL."""
     text = _col(text)
-    return F.when(text.rlike(r"^[0-9]{8}$"), F.try_to_date(text, F.lit("yyyyMMdd")))
+    return F.when(text.rlike(r"^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
 
 
 def utc_date(ts: Column | str) -> Column:

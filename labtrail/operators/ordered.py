@@ -15,10 +15,12 @@ the last row of the previous non-empty slice. That boundary table has exactly
 one row per slice, so its size is bounded by ``S`` (not by the data) and it is
 broadcast.
 
-Both uses of the sliced rows (the per-row windows and the boundary table) read
-the same range exchange; Spark reuses it, so slice ids agree. A lost executor
-re-runs map tasks with the same range bounds, so a row always lands in the
-same slice.
+The slice id of every row is made durable with a reliable ``checkpoint``
+(written to the shared checkpoint folder) before it is used twice, by the
+per-row windows and by the boundary table. Spark seeds the range sampling
+with the RDD id, so two separately planned range exchanges over the same rows
+can pick different bounds; reading one stored copy rules that out, and the
+stored copy also outlives a lost executor.
 """
 
 from __future__ import annotations
@@ -37,11 +39,14 @@ def default_slices(df: DataFrame) -> int:
 
 
 def slice_by_order(df: DataFrame, group: str, order: Sequence[str], slices: int | None = None) -> DataFrame:
-    """Range-partition on ``(group, *order)`` (ascending, NULLs first) and tag
-    each row with its slice id in ``_slice``."""
+    """Range-partition on ``(group, *order)`` (ascending, NULLs first), tag
+    each row with its slice id in ``_slice`` and checkpoint the result."""
+    from labtrail.sources.stage import ensure_checkpoint_dir
+
     n = slices or default_slices(df)
     keys = [F.col(group).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in order]
-    return df.repartitionByRange(n, *keys).withColumn(SLICE, F.spark_partition_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.repartitionByRange(n, *keys).withColumn(SLICE, F.spark_partition_id()).checkpoint(eager=True)
 
 
 def _local_window(group: str, order: Sequence[str]) -> Window:
