@@ -69,9 +69,11 @@ def build_lab_obs(messages: DataFrame, labels: Sequence[str] = h.RESULT_LABELS,
 
 
 def lab_obs_from_files(lab: DataFrame, glob: str | None = COVID_GLOB, at=None,
-                       labels: Sequence[str] = h.RESULT_LABELS, keep: Sequence[str] = ()) -> DataFrame:
+                       labels: Sequence[str] = h.RESULT_LABELS, keep: Sequence[str] = (),
+                       msh_fields: dict[str, int] | None = None) -> DataFrame:
     """``ingest_messages`` and ``build_lab_obs`` fused into one projection, so
-    each message is split into lines once."""
+    each message is split into lines once. ``msh_fields`` adds columns
+    ``{name: n}`` holding MSH-n.1 of the first MSH (NULL without MSH)."""
     files = filter_file_glob(lab, glob) if glob is not None else lab
     stamp = load_stamp_text(at)
     lined = files.select(*keep, F.col("file_path").alias("message_id"), "message_content",
@@ -80,9 +82,10 @@ def lab_obs_from_files(lab: DataFrame, glob: str | None = COVID_GLOB, at=None,
                          h.first_segment("_lines", "PID").alias("_pid"),
                          h.first_segment("_lines", "MSH").alias("_msh"),
                          F.array_sort(h.segments_with_tag("_lines", "OBX")).alias("_obx"))
+    extra = [h.position(F.col("_msh"), "MSH", n, 1).alias(name) for name, n in (msh_fields or {}).items()]
     return heads.select(*keep, "message_id", patient_key(F.col("_pid")).alias("patient_id"),
                         message_type(F.col("_msh")).alias("message_type"), "message_content",
-                        F.lit(stamp).alias("system_timestamp"), *_observation_columns("_obx", labels))
+                        F.lit(stamp).alias("system_timestamp"), *_observation_columns("_obx", labels), *extra)
 
 
 def build_medications(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
