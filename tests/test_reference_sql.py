@@ -10,7 +10,7 @@ import pytest
 
 import os
 
-from conftest import assert_same_multiset, data_root
+from support import assert_same_multiset, data_root
 
 import labtrail.plans
 
