@@ -61,7 +61,14 @@ def _previous_slice(table: DataFrame, cols: Sequence[str]) -> DataFrame:
     """For each slice of a one-row-per-slice table, the named columns of the
     nearest preceding non-empty slice (``prev_`` prefix)."""
     w = Window.orderBy(SLICE)
-    return table.select(SLICE, *[F.lag(c).over(w).alias(f"_prev_{c}") for c in cols])
+    return table.select(SLICE, F.lag(F.lit(True)).over(w).alias("_prev_exists"),
+                        *[F.lag(c).over(w).alias(f"_prev_{c}") for c in cols])
+
+
+def _continues_previous(group: str) -> Column:
+    """True when the row's group is the group that ended the previous
+    non-empty slice (NULL groups compare equal; the first slice has none)."""
+    return F.coalesce(F.col("_prev_exists"), F.lit(False)) & F.col(group).eqNullSafe(F.col("_prev__last_g"))
 
 
 def with_previous(sliced: DataFrame, group: str, order: Sequence[str], cols: Sequence[str],
@@ -82,12 +89,12 @@ def with_previous(sliced: DataFrame, group: str, order: Sequence[str], cols: Seq
     boundary = _previous_slice(last, ["_last_g", *[f"_last_{c}" for c in cols]])
 
     joined = local.join(F.broadcast(boundary), SLICE, "left")
-    same_group = F.col(group).eqNullSafe(F.col("_prev__last_g"))
+    same_group = _continues_previous(group)
     out = joined
     for c in cols:
         out = out.withColumn(prefix + c, F.when(F.col("_rn") > 1, F.col(f"_lag_{c}"))
                              .when(same_group, F.col(f"_prev__last_{c}")))
-    drop = ["_rn", "_prev__last_g", *[f"_lag_{c}" for c in cols], *[f"_prev__last_{c}" for c in cols]]
+    drop = ["_rn", "_prev_exists", "_prev__last_g", *[f"_lag_{c}" for c in cols], *[f"_prev__last_{c}" for c in cols]]
     return out.drop(*drop)
 
 
@@ -110,11 +117,11 @@ def with_running_sum(sliced: DataFrame, group: str, order: Sequence[str], value:
     boundary = _previous_slice(last, ["_last_g", "_cum_t"])
 
     joined = local.join(F.broadcast(boundary), SLICE, "left")
-    carry = F.when(F.col(group).eqNullSafe(F.col("_prev__last_g")), F.col("_prev__cum_t")).otherwise(F.lit(0))
+    carry = F.when(_continues_previous(group), F.col("_prev__cum_t")).otherwise(F.lit(0))
     total = F.col("_run") + carry
     if not inclusive:
         total = total - F.col(value)
-    return joined.withColumn(out, total).drop("_run", "_prev__last_g", "_prev__cum_t")
+    return joined.withColumn(out, total).drop("_run", "_prev_exists", "_prev__last_g", "_prev__cum_t")
 
 
 def with_last_non_null(sliced: DataFrame, group: str, order: Sequence[str], value: str, out: str) -> DataFrame:
@@ -132,8 +139,9 @@ def with_last_non_null(sliced: DataFrame, group: str, order: Sequence[str], valu
     boundary = _previous_slice(last, ["_last_g", "_cum_v"])
 
     joined = local.join(F.broadcast(boundary), SLICE, "left")
-    carried = F.when(F.col(group).eqNullSafe(F.col("_prev__last_g")), F.col("_prev__cum_v"))
-    return joined.withColumn(out, F.coalesce(F.col("_run"), carried)).drop("_run", "_prev__last_g", "_prev__cum_v")
+    carried = F.when(_continues_previous(group), F.col("_prev__cum_v"))
+    return joined.withColumn(out, F.coalesce(F.col("_run"), carried)).drop(
+        "_run", "_prev_exists", "_prev__last_g", "_prev__cum_v")
 
 
 def last_rows(sliced: DataFrame, group: str, order: Sequence[str], k: int, rank_col: str = "recency") -> DataFrame:

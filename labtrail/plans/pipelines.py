@@ -102,16 +102,17 @@ def end_to_end(lab: DataFrame, docs: DataFrame, glob: str | None = COVID_GLOB, a
                stage_root: str | None = None, slices: int | None = None) -> DataFrame:
     """Raw lab files and FHIR documents to ``recovered_meds``.
 
-    Without ``stage_root`` the whole flow is one lazy plan. With it,
-    ``lab_obs`` and ``medications`` are written there as Parquet and the join
-    runs from the stored tables, which cuts the lineage and lets the ordered
-    history read only its narrow columns.
+    Without ``stage_root`` the whole flow is one lazy plan. With it, the
+    columns of ``lab_obs`` and ``medications`` that the join reads are written
+    there as Parquet and the join runs from the stored tables, which cuts the
+    lineage and spares the ordered history a second parse of the raw text.
     """
     lab_obs = lab_obs_from_files(lab, glob, at)
     meds = build_medications(docs)
     if stage_root is not None:
-        lab_obs = stage.stage_and_reload(lab_obs, f"{stage_root}/lab_obs")
-        meds = stage.stage_and_reload(meds, f"{stage_root}/medications")
+        # Only the columns the recovery join reads are kept; raw text stays out.
+        lab_obs = stage.stage_and_reload(lab_obs.select(*cohort.HISTORY_COLUMNS), f"{stage_root}/lab_obs")
+        meds = stage.stage_and_reload(meds.select(*cohort.MEDICATION_OUTPUT), f"{stage_root}/medications")
     return build_recovered_meds(lab_obs, meds, slices)
 
 
