@@ -9,7 +9,6 @@ the columns it needs from Parquet.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from labtrail.operators import cohort
 from labtrail.plans import inputs

@@ -8,7 +8,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from labtrail.functions import hl7 as h
 from labtrail.plans import hl7_jobs, identity_jobs, pipelines, stage_jobs
 from labtrail.plans.sql_common import LAB_OBS_CTE, with_ctes
 from labtrail.sources import landing
