@@ -26,8 +26,8 @@ from labtrail.llm import buffers, tables
 SIZE = 1 << 13
 PER_LANGUAGE, CLUSTERS, ROUNDS = 800, 4, 8
 # A text is rejected below this part of the similarity that all but one in a
-# thousand training texts reach.
-REJECT = 0.5
+# thousand training texts reach. Short texts give too little to reject them.
+REJECT, LONG_ENOUGH = 0.5, 200
 UNKNOWN = "und"
 
 # Lower-case letters as they are, upper-case ones lowered, and bytes of letters
@@ -141,7 +141,8 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     score = F.when(F.col("_letter"), F.col("_near.score")).otherwise(0.0)
     return (found.withColumn("lang_pred", F.when(F.col("_letter"), F.col("_near.lang")).otherwise(UNKNOWN))
             .withColumn("score", score)
-            .withColumn("rejected", (F.col("lang_pred") == UNKNOWN) | (F.col("score") < model.reject_below))
+            .withColumn("rejected", (F.col("lang_pred") == UNKNOWN) | (
+                (F.col("score") < model.reject_below) & (F.length("text") >= LONG_ENOUGH)))
             .drop("_near", "_letter"))
 
 
@@ -156,3 +157,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit(docs.where(~F.col("held_out")))
     return identify(docs.select("doc_id", "text", "held_out"), model).select(
         "doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def keep_known(docs: DataFrame) -> DataFrame:
+    """``docs`` without the rows in none of the languages that its own labels
+    (``lang``) teach. All columns stay."""
+    found = identify(docs, fit(docs)).where(~F.col("rejected"))
+    return found.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -163,3 +163,18 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = tables.read(spark, tables_dir, "documents")
     sized = docs.select("doc_id", "source", tables.word_count("text").alias("size"))
     return mix_sources(sized).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def take_mix(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (``doc_id, source, text`` and more) that the mix takes
+    words from, with all their columns and ``size``, ``target`` and ``taken``.
+
+    Shares are worked out on ids and sizes alone. Rows equal in id, source and
+    text share one answer.
+    """
+    mark = F.xxhash64("source", "text")
+    sized = docs.select("doc_id", "source", mark.alias("_text"), tables.word_count("text").alias("size"))
+    shares = (mix_sources(sized).where("taken > 0").dropDuplicates(["doc_id", "_text"])
+              .select(F.col("doc_id").alias("_id"), "_text", "size", "target", "taken"))
+    kept = docs.drop("size", "target", "taken")
+    return kept.join(shares, F.col("doc_id").eqNullSafe(F.col("_id")) & (mark == F.col("_text"))).drop("_id", "_text")
