@@ -29,7 +29,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labtrail.llm import buffers, graph, tables, words
@@ -174,20 +174,18 @@ def find_groups(docs: DataFrame, work_dir: str, percent: int = PERCENT) -> DataF
     same = rows.where("n > 0").groupBy("node").agg(
         F.min_by(F.struct("n", "registers", "bands"), "doc_id").alias("s"), F.min("doc_id").alias("doc_id"))
     nodes = stage.stage_and_reload(same.select("node", "doc_id", "s.*"), f"{work_dir}/nodes")
-    places = nodes.select("node", "n", F.posexplode("bands").alias("band", "key"))
-    shared = places.groupBy("band", "key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    places = stage.stage_and_reload(places.join(shared, ["band", "key"]), f"{work_dir}/places")
+    places = (nodes.select("node", "n", F.posexplode("bands").alias("band", "key"))
+              .withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("band", "key"))).where("size > 1"))
+    places = stage.stage_and_reload(places, f"{work_dir}/places")
     nodes = stage.stage_and_reload(nodes.drop("bands").join(places.select("node").distinct(), "node", "left_semi"),
                                    f"{work_dir}/candidates")
-    wanted = docs.select("doc_id", "text").join(nodes.select("doc_id").distinct(), "doc_id", "left_semi")
+    # The list of candidates grows with the input, so it is never broadcast.
+    wanted = docs.select("doc_id", "text").join(nodes.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
     sets = stage.stage_and_reload(mapped(wanted, full_rows, FULL).dropDuplicates(["node"]), f"{work_dir}/sets")
 
     weight = places.groupBy("node").agg(F.sum("size").alias("weight"))
-    hubs = (places.join(weight, "node").groupBy("band", "key")
-            .agg(F.max(F.struct("weight", "node")).getField("node").alias("hub")))
-    stars = (places.join(hubs, ["band", "key"]).where("node <> hub")
-             .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
-    links = stage.stage_and_reload(confirmed(stars, nodes, sets, percent), f"{work_dir}/hub-links")
+    stars = compared_with_hubs(places.join(weight, "node"), F.col("weight"))
+    links = stage.stage_and_reload(confirmed(stars, nodes, sets, percent), f"{work_dir}/links")
     near = graph.components(links, f"{work_dir}/hub-groups")
 
     rest = stage.stage_and_reload(open_places(places, near, sets, percent), f"{work_dir}/rest")
@@ -208,6 +206,13 @@ def find_groups(docs: DataFrame, work_dir: str, percent: int = PERCENT) -> DataF
         F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
+def compared_with_hubs(places: DataFrame, rank: Column) -> DataFrame:
+    """Pairs of each node with the highest ranked node of each of its buckets."""
+    hubs = places.groupBy("band", "key").agg(F.max(F.struct(rank.alias("rank"), "node"))["node"].alias("hub"))
+    return (places.join(hubs, ["band", "key"]).where("node <> hub")
+            .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
+
+
 def open_places(places: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Places in buckets that hold several groups, without nodes that can have no
     partner in their bucket.
