@@ -34,7 +34,8 @@ class WaveletMatrix:
 
 
 class FMIndex:
-    """Index of a text of word numbers from 1 up, where 0 ends a passage.
+    """Index of a text of word numbers from 1 up, where 0 ends each passage, the
+    last one too.
     Suffixes are ordered by their first 16 words, which is as far as windows of
     up to 16 words can tell."""
 

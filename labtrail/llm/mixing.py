@@ -137,7 +137,10 @@ def mix_sources(docs: DataFrame, mix_fraction: float = MIX_FRACTION, cycle: tupl
     laid = placed.withColumn("_end", F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0)))
     rows = laid.alias("d").join(quotas.alias("q"), F.col("d.source").eqNullSafe(F.col("q.source"))
                                 & (F.col("d._shard") == F.col("q._shard")))
-    words = F.least(F.col("q.seats") * block_words, F.col("q._shard_size") * max_repeats)
+    # A source at its limit is taken whole; rounding to blocks would only lose words.
+    limit = F.col("q._shard_size") * max_repeats
+    words = F.when(F.col("q.target") >= F.col("q.source_size") * max_repeats, limit).otherwise(
+        F.least(F.col("q.seats") * block_words, limit))
     capacity = F.greatest(F.col("q._shard_size"), F.lit(1))
     passes = F.floor(words / capacity)
     rest = words - passes * F.col("q._shard_size")
