@@ -44,17 +44,21 @@ def parse_document(json_text: Column | str) -> Column:
 
     Text that is not a complete JSON object (truncated files, arrays, empty
     text) gives NULL. ``from_json`` alone would return the fields it managed to
-    read before a truncation, so the text is first checked with
-    ``json_object_keys``, which is NULL unless the whole top-level object
-    parses.
+    read before a truncation, so the text is checked first.
     """
     text = _col(json_text)
-    return F.when(F.json_object_keys(text).isNotNull(), F.from_json(text, DOCUMENT_SCHEMA))
+    return F.when(is_json_object(text), F.from_json(text, DOCUMENT_SCHEMA))
 
 
 def is_json_object(json_text: Column | str) -> Column:
-    """True when the text is a complete JSON object."""
-    return F.json_object_keys(_col(json_text)).isNotNull()
+    """True when the text is one complete JSON object and nothing else.
+
+    ``json_object_keys`` needs a whole object at the start but ignores what
+    follows it. Inside brackets the text must also be a list of one element.
+    """
+    text = _col(json_text)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.json_object_keys(text).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def authored_day(authored_on: Column | str) -> Column:
@@ -75,7 +79,11 @@ def drug_name(resource: Column) -> Column:
     )
 
 
+def trimmed_drug(drug: Column | str) -> Column:
+    """Drug name trimmed of surrounding white space and lower-cased."""
+    return F.lower(F.regexp_replace(_col(drug), r"^\s+|\s+$", ""))
+
+
 def normalized_drug(drug: Column | str) -> Column:
-    """Drug name trimmed of surrounding white space and lower-cased; NULL when empty."""
-    d = F.lower(F.regexp_replace(_col(drug), r"^\s+|\s+$", ""))
-    return F.when(d != "", d)
+    """``trimmed_drug``, or NULL when nothing is left."""
+    return F.nullif(trimmed_drug(drug), F.lit(""))

@@ -74,6 +74,8 @@ def recovery_events(lab_obs: DataFrame, slices: int | None = None) -> DataFrame:
     return flagged.select("patient_id", "message_id", "ob_dt_cleaned", F.col("prev_day").alias("positive_day"))
 
 
+# Parts that the recoveries of one patient are counted in.
+RECOVERY_PARTS = 64
 MEDICATION_OUTPUT = ("patient_id", "resource_medicationReference_display", "resource_authoredOn_dt")
 
 
@@ -81,19 +83,28 @@ def recovered_medications(medications: DataFrame, recoveries: DataFrame) -> Data
     """Every medication row joined to every recovery of the same patient.
 
     ``m`` medication rows and ``r`` recoveries give ``m x r`` rows, whatever
-    the dates, duplicates kept. Only the join key travels from the recovery
-    side; adaptive execution splits a hot patient's partition (skew join)."""
-    rec = recoveries.select("patient_id")
-    meds = medications.select(*MEDICATION_OUTPUT).where(F.col("patient_id").isNotNull())
-    return meds.join(rec, "patient_id", "inner").select(*MEDICATION_OUTPUT)
+    the dates, duplicates kept."""
+    return for_each_recovery(medications.select(*MEDICATION_OUTPUT), recoveries)
+
+
+def for_each_recovery(rows: DataFrame, recoveries: DataFrame, parts: int = RECOVERY_PARTS) -> DataFrame:
+    """``rows`` repeated once for each recovery of their ``patient_id``.
+
+    Recoveries are counted in up to ``parts`` parts per patient, and only the
+    counts are joined. The rows are then spread by patient and part before they
+    are repeated, so a patient with very many recoveries is no single task."""
+    counts = (recoveries.where(F.col("patient_id").isNotNull())
+              .groupBy("patient_id", F.pmod(F.xxhash64(*recoveries.columns), F.lit(parts)).alias("_part"))
+              .agg(F.count(F.lit(1)).alias("_times")))
+    spread = rows.join(counts, "patient_id").repartition("patient_id", "_part")
+    return (spread.withColumn("_time", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_times"))))
+            .select(*rows.columns))
 
 
 def recovered_requests(requests: DataFrame, recoveries: DataFrame) -> DataFrame:
     """The recovery join over every MedicationRequest entry:
     ``patient_id, request_id, drug, authored_day``."""
-    rec = recoveries.select("patient_id")
-    req = requests.select("patient_id", "request_id", "drug", "authored_day").where(F.col("patient_id").isNotNull())
-    return req.join(rec, "patient_id", "inner").select("patient_id", "request_id", "drug", "authored_day")
+    return for_each_recovery(requests.select("patient_id", "request_id", "drug", "authored_day"), recoveries)
 
 
 def meds_not_on_positive_day(medications: DataFrame, lab_obs: DataFrame) -> DataFrame:

@@ -89,8 +89,8 @@ JOIN (
 def sql_over_views(spark: SparkSession, tables_dir: str, query: str = RECOVERY_QUERY) -> DataFrame:
     """Registers the stage tables as ``lab_obs`` and ``medications`` and runs
     ``query`` over them."""
-    inputs.staged_lab_obs(spark, tables_dir).createOrReplaceTempView("lab_obs")
-    inputs.staged_medications(spark, tables_dir).createOrReplaceTempView("medications")
+    inputs.staged_lab_obs(spark, tables_dir, columns=("*",)).createOrReplaceTempView("lab_obs")
+    inputs.staged_medications(spark, tables_dir, columns=("*",)).createOrReplaceTempView("medications")
     return spark.sql(query)
 
 

@@ -19,7 +19,7 @@ from labtrail.sources import landing
 
 
 def _first_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = landing.spread_input(landing.rx_documents(spark, tables_dir))
+    docs = landing.rx_documents(spark, tables_dir)
     parsed = landing.fhir_json_scan(docs)
     return ops.fhir_medication_fields(ops.fhir_first_entry(ops.fhir_entry_lists(parsed)))
 
@@ -73,7 +73,7 @@ FROM requests
 def document_type_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents per top-level resource type (NULL for unparsable text), with
     entry counts."""
-    docs = landing.spread_input(landing.rx_documents(spark, tables_dir))
+    docs = landing.rx_documents(spark, tables_dir)
     parsed = landing.fhir_json_scan(docs)
     n = F.coalesce(F.size("doc.entry"), F.lit(0))
     n = F.when(n < 0, F.lit(0)).otherwise(n)
@@ -135,14 +135,14 @@ def prescriptions_per_patient(spark: SparkSession, tables_dir: str) -> DataFrame
     day8 = F.when(F.length("authored_day") == 8, F.col("authored_day"))
     return req.groupBy("patient_id").agg(
         F.count(F.lit(1)).alias("requests"), F.countDistinct("file_path").alias("documents"),
-        F.countDistinct(fx.normalized_drug("drug")).alias("drugs"),
+        F.countDistinct(fx.trimmed_drug("drug")).alias("drugs"),
         F.min(day8).alias("first_day"), F.max(day8).alias("last_day"),
     )
 
 
 PRESCRIPTIONS_PER_PATIENT_SQL = with_ctes(REQUESTS_CTE) + """
 SELECT patient_id, count(*) AS requests, count(DISTINCT file_path) AS documents,
-       count(DISTINCT nullif(lower(regexp_replace(drug, '^\\s+|\\s+$', '', 'g')), '')) AS drugs,
+       count(DISTINCT lower(regexp_replace(drug, '^\\s+|\\s+$', '', 'g'))) AS drugs,
        min(CASE WHEN length(authored_day) = 8 THEN authored_day END) AS first_day,
        max(CASE WHEN length(authored_day) = 8 THEN authored_day END) AS last_day
 FROM requests WHERE patient_id IS NOT NULL GROUP BY patient_id

@@ -27,19 +27,19 @@ NARROW_MEDICATIONS = ("id", "resource_medicationReference_display", "resource_au
 
 def lab_obs(spark: SparkSession, tables_dir: str, glob: str | None = landing.COVID_GLOB, at=None) -> DataFrame:
     """``lab_obs`` computed from the landing table (lazy)."""
-    lab = landing.spread_input(landing.lab_messages(spark, tables_dir))
+    lab = landing.lab_messages(spark, tables_dir)
     return pipelines.lab_obs_from_files(lab, glob, at)
 
 
 def medications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``medications`` computed from the landing table (lazy)."""
-    docs = landing.spread_input(landing.rx_documents(spark, tables_dir))
+    docs = landing.rx_documents(spark, tables_dir)
     return pipelines.build_medications(docs)
 
 
 def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every MedicationRequest entry (lazy)."""
-    docs = landing.spread_input(landing.rx_documents(spark, tables_dir))
+    docs = landing.rx_documents(spark, tables_dir)
     return fhir_all_medication_requests(docs)
 
 

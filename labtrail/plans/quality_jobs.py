@@ -17,7 +17,7 @@ from labtrail.operators import hl7 as ops
 from labtrail.operators.hl7 import patient_key
 from labtrail.plans.hl7_jobs import hl7_instant_sql, lab_files, typed_observations
 from labtrail.plans.sql_common import LAB_PARSE_CTE, with_ctes
-from labtrail.sources import landing
+from labtrail.sources import landing, stage
 
 
 def latest_message_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def latest_message_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("arrived_at").alias("arrived_at"),
         F.max_by("message_content", "arrived_at").alias("message_content"),
         F.count(F.lit(1)).alias("deliveries"),
-        F.countDistinct("arrived_at").alias("versions"),
+        F.size(F.collect_set("arrived_at")).cast("long").alias("versions"),
     )
 
 
@@ -40,12 +40,11 @@ FROM lab_messages GROUP BY file_path
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files delivered more than once, and whether their content changed.
-    Content equality is decided exactly with the least and greatest content
-    per file, which combine map-side like any min and max."""
+    Contents are compared by their SHA-256, so no text leaves the scan."""
     lab = landing.lab_messages(spark, tables_dir).select(
-        F.lit("lab_messages").alias("source"), "file_path", "arrived_at", F.col("message_content").alias("content"))
+        F.lit("lab_messages").alias("source"), "file_path", "arrived_at", F.sha2("message_content", 256).alias("content"))
     rx = landing.rx_documents(spark, tables_dir).select(
-        F.lit("rx_documents").alias("source"), "file_path", "arrived_at", F.col("json_text").alias("content"))
+        F.lit("rx_documents").alias("source"), "file_path", "arrived_at", F.sha2("json_text", 256).alias("content"))
     agg = lab.unionByName(rx).groupBy("source", "file_path").agg(
         F.count(F.lit(1)).alias("deliveries"), F.min("arrived_at").alias("first_arrived_at"),
         F.max("arrived_at").alias("last_arrived_at"),
@@ -67,10 +66,12 @@ _MSH_FIELDS = {"sending_facility": ("MSH", 4, 1), "message_type": ("MSH", 9, 1),
 
 def msh_fields(spark: SparkSession, tables_dir: str, keep=("message_id", "arrived_at")) -> DataFrame:
     """Sender, type, version, send time text and control id of the first MSH
-    of every delivered lab file (NULL when the MSH is absent or short)."""
+    of every delivered lab file (NULL when the MSH is absent or short), stored
+    so that filters of a report do not parse messages again."""
     files = lab_files(spark, tables_dir)
     lines = files.select(*keep, h.first_segment(h.message_lines("message_content"), "MSH").alias("_msh"))
-    return lines.select(*keep, *[h.position("_msh", t, f, c).alias(n) for n, (t, f, c) in _MSH_FIELDS.items()])
+    parsed = lines.select(*keep, *[h.position("_msh", t, f, c).alias(n) for n, (t, f, c) in _MSH_FIELDS.items()])
+    return stage.stage_and_reload(parsed, f"{stage.new_work_dir(spark, 'report')}/headers")
 
 
 def message_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,6 +151,7 @@ def patient_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     people = pid.select(patient_key(F.col("_pid")).alias("patient_id"),
                         h.component(h.field_or_empty("_pid", "PID", 5), 1).alias("family"),
                         h.component(h.field_or_empty("_pid", "PID", 7), 1).alias("birth"))
+    people = stage.stage_and_reload(people, f"{stage.new_work_dir(spark, 'report')}/people")
     agg = people.where(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
         F.countDistinct("family", "birth").alias("people"), F.count(F.lit(1)).alias("files"))
     return agg.where(F.col("people") >= 2)
@@ -226,21 +228,18 @@ def result_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def corrected_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files re-sent with corrected (status ``C``) observations: the result class
     of the first and of the latest delivery."""
-    lab = landing.lab_messages(spark, tables_dir)
+    lines = h.message_lines("message_content")
+    has_c = F.exists(lines, lambda s: s.startswith("OBX|") & (h.field_or_empty(s, "OBX", 11) == "C"))
+    noted = h.result_class(h.observation_summary(h.sorted_segments(lines, "OBX")))
+    # Each delivery is reduced to its class at the scan; no text is shuffled.
+    lab = landing.lab_messages(spark, tables_dir).select(
+        "file_path", "arrived_at", F.struct(noted.alias("noted"), has_c.alias("corrected")).alias("_found"))
     ends = lab.groupBy("file_path").agg(
         F.min("arrived_at").alias("first_arrived_at"), F.max("arrived_at").alias("corrected_arrived_at"),
-        F.min_by("message_content", "arrived_at").alias("_first"),
-        F.max_by("message_content", "arrived_at").alias("_last"))
-    resent = ends.where(F.col("corrected_arrived_at") > F.col("first_arrived_at"))
-    has_c = F.exists(h.message_lines("_last"),
-                     lambda s: s.startswith("OBX|") & (h.field_or_empty(s, "OBX", 11) == "C"))
-
-    def noted(c: str):
-        return h.result_class(h.observation_summary(h.sorted_segments(h.message_lines(c), "OBX")))
-
-    kept = resent.where(has_c).select("file_path", "first_arrived_at", "corrected_arrived_at",
-                                      noted("_first").alias("first_value_noted"),
-                                      noted("_last").alias("corrected_value_noted"))
+        F.min_by("_found", "arrived_at").alias("_first"), F.max_by("_found", "arrived_at").alias("_last"))
+    kept = (ends.where((F.col("corrected_arrived_at") > F.col("first_arrived_at")) & F.col("_last.corrected"))
+            .select("file_path", "first_arrived_at", "corrected_arrived_at", F.col("_first.noted").alias("first_value_noted"),
+                    F.col("_last.noted").alias("corrected_value_noted")))
     return kept.withColumn("changed", F.col("first_value_noted") != F.col("corrected_value_noted"))
 
 

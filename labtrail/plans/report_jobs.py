@@ -17,13 +17,15 @@ from labtrail.plans import pipelines
 from labtrail.plans.hl7_jobs import hl7_instant_sql
 from labtrail.plans.quality_jobs import msh_fields
 from labtrail.plans.sql_common import LAB_OBS_CTE, LAB_PARSE_CTE, with_ctes
-from labtrail.sources import landing
+from labtrail.sources import landing, stage
 
 
 def lab_obs_with_facility(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``lab_obs`` with ``sending_facility`` (MSH-4.1 of the first MSH)."""
-    lab = landing.spread_input(landing.lab_messages(spark, tables_dir))
-    return pipelines.lab_obs_from_files(lab, msh_fields={"sending_facility": 4}).drop("message_content")
+    """``lab_obs`` with ``sending_facility`` (MSH-4.1 of the first MSH), stored
+    in narrow form so that filters of a report do not parse messages again."""
+    lab = landing.lab_messages(spark, tables_dir)
+    parsed = pipelines.lab_obs_from_files(lab, msh_fields={"sending_facility": 4}).drop("message_content", "ob_values")
+    return stage.stage_and_reload(parsed, f"{stage.new_work_dir(spark, 'report')}/lab_obs")
 
 
 def daily_result_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

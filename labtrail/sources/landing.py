@@ -28,9 +28,20 @@ RESULT_LABELS = "result_labels"
 COVID_GLOB = "*Covid*.txt"
 
 
+# Session setting: a number of partitions to spread raw landing tables over
+# before they are parsed. Unset by default, so tables keep their input splits.
+SCAN_PARTITIONS_KEY = "labtrail.scan.partitions"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` from a folder of tables."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Read the Parquet table ``name`` from a folder of tables.
+
+    ``labtrail.scan.partitions`` helps where a table is one large row group that
+    Spark cannot split; it costs a shuffle of the raw text.
+    """
+    table = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    partitions = spark.conf.get(SCAN_PARTITIONS_KEY, None)
+    return table.repartition(int(partitions)) if partitions else table
 
 
 def lab_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,22 +59,6 @@ def result_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, RESULT_LABELS)
 
 
-def spread_input(df: DataFrame) -> DataFrame:
-    """Make sure a raw scan has at least as many partitions as the cluster has
-    task slots.
-
-    Parsing is the heavy step and runs in the scan's stage, one task per input
-    split. A few files with very large row groups give fewer splits than cores,
-    which leaves most of the cluster idle, so such inputs are spread with a
-    round-robin repartition. A large landing table already has many splits and
-    is left alone (no shuffle of raw text).
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def filter_file_glob(df: DataFrame, glob: str = COVID_GLOB, path_col: str = "file_path") -> DataFrame:
     """Rows whose file name (text after the last ``/``) matches a
     case-sensitive glob. The filter is a plain predicate, so it runs right after

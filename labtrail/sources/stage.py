@@ -8,12 +8,13 @@ URI work the same way.
 
 Work folders live under the cluster's shared checkpoint folder, read from the
 session setting ``spark.checkpoint.dir``; a machine-local temporary folder
-would be invisible to other executors.
+would be invisible to other executors. Each job uses a folder of its own,
+``<checkpoint dir>/labtrail/<job>-<id>``. Results are read from there, so delete
+these folders once the results have been consumed or stored elsewhere.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -52,10 +53,13 @@ def ensure_checkpoint_dir(spark: SparkSession, root: str | None = None) -> None:
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A folder for one run of ``job`` under the shared root; never reused."""
-    path = f"{work_root(spark)}/labtrail/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{work_root(spark)}/labtrail/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def stage_root(spark: SparkSession, job: str, root: str | None = None) -> str:
+    """``root`` if the caller names a place for stage tables, which a rerun then
+    replaces, and otherwise a new work folder."""
+    return root.rstrip("/") if root else new_work_dir(spark, job)
 
 
 def stage_to_files(df: DataFrame, path: str, fmt: str = "parquet",
