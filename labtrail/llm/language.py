@@ -72,7 +72,8 @@ def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE, clusters: int = C
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     share = known.groupBy("lang").agg((F.lit(per_language) / F.count(F.lit(1))).alias("_share"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    chosen = known.join(share, "lang").where(draw < F.col("_share")).select("lang", "text")
+    # One row for each language is small enough to broadcast.
+    chosen = known.join(F.broadcast(share), "lang").where(draw < F.col("_share")).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
