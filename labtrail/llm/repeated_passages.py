@@ -141,8 +141,7 @@ def remove_repeats(docs: DataFrame, work_dir: str) -> DataFrame:
     shared = (every.groupBy("anchor").agg(F.min("doc_id").alias("_a"), F.max("doc_id").alias("_b"))
               .where("_a < _b").select("anchor"))
     places = stage.stage_and_reload(
-        every.join(shared, "anchor").dropDuplicates(["doc_id", "at", "anchor"])
-        .groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "at", "n")).alias("places")), f"{work_dir}/places")
+        every.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "at", "n")).alias("places")), f"{work_dir}/places")
     found = stage.stage_and_reload(
         cut(docs.join(places, "doc_id").select("doc_id", "text", "places"))
         .withColumn("passage", F.struct(F.xxhash64("words"), F.xxhash64(F.lit(1), "words"))), f"{work_dir}/passages")
