@@ -2,7 +2,8 @@
 
 Every helper returns a ``Column`` built from Spark built-ins (``split``,
 ``filter``, ``array_sort``, ``split_part``, ``get``), so extraction stays in the
-JVM and inside whole-stage code generation; no Python runs per row.
+JVM. Array functions run outside whole-stage code generation; no Python runs
+per row.
 
 Conventions shared by all stage jobs:
 

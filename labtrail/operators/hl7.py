@@ -4,9 +4,8 @@ Every job takes a DataFrame with ``message_id`` and ``message_content`` (plus
 any columns named in ``keep``, which pass through unchanged) and returns a
 DataFrame. They are narrow: no job here shuffles, so they run in the same
 stage as the scan and scale with the number of input files. Each message is
-split into lines once per job (``_lines``); Catalyst does not inline an
-expensive expression that is referenced more than once, so the split is not
-repeated per extracted field.
+split into lines once per job (``_lines``). A filter on an extracted field is
+pushed below and parses again, so jobs that filter store the fields first.
 """
 
 from __future__ import annotations
@@ -113,11 +112,6 @@ def hl7_message_type(msgs: DataFrame, keep: Sequence[str] = KEEP) -> DataFrame:
                        message_type(h.first_segment(h.message_lines("message_content"), "MSH")).alias("message_type"))
 
 
-def with_sorted_obx(msgs: DataFrame) -> DataFrame:
-    """Adds ``_obx``: the message's OBX lines sorted as whole strings."""
-    return msgs.withColumn("_obx", h.sorted_segments(h.message_lines("message_content"), "OBX"))
-
-
 def hl7_observation_time(msgs: DataFrame, keep: Sequence[str] = KEEP) -> DataFrame:
     """``observation_dt``: OBX-19.1 of the first OBX in sorted order, ``''``
     when absent."""
