@@ -14,9 +14,10 @@ registers of similar sets are often equal.
    connected node. That links a group of thousands of copies with one
    comparison per copy.
 3. *The rest.* Buckets that still hold several components are searched in full,
-   after an exact bound has removed the nodes that can have no partner there:
-   a shingle that no other candidate has is in no intersection. Documents that
-   only share a passage fall away here without being paired.
+   but for nodes and pairs that two bounds rule out. A shingle that no other
+   candidate has is in no intersection, so documents that only share a passage
+   fall away without being paired. And two nodes share no more of their hub than
+   either has of it, so a heavily edited copy is not paired with a whole group.
 4. *Estimate and verify.* For each candidate pair the similarity is estimated
    jointly from both sketches by maximum likelihood. Pairs near the threshold
    or above it are confirmed on the full sets.
@@ -44,8 +45,10 @@ OFFSET = 20_000
 # standard errors of an estimate from 128 registers.
 MARGIN = 0.19
 
-SKETCH = "doc_id long, n long, node binary, registers binary, bands array<long>"
+SKETCH = "doc_id long, n long, node binary, registers binary"
 FULL = "node binary, shingles array<long>"
+# A node and the hub of its bucket as a pair.
+SPOKE = "least(node, hub) AS a", "greatest(node, hub) AS b"
 
 
 def sketch(owner: np.ndarray, shingles: np.ndarray, n_texts: int) -> np.ndarray:
@@ -105,10 +108,9 @@ def lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
 def sketch_rows(ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
     sizes = np.array([len(s) for s in sets], np.int64)
     registers = sketch(np.repeat(np.arange(len(ids)), sizes), np.concatenate(sets), len(ids))
-    keys = registers.reshape(len(ids), -1, BAND).copy().view(np.int64)[:, :, 0]
     return pa.RecordBatch.from_arrays(
-        [ids.cast(pa.int64()), pa.array(sizes), names_of(sets), pa.array([r.tobytes() for r in registers], pa.binary()),
-         lists(keys.ravel(), np.full(len(ids), keys.shape[1]))], names=["doc_id", "n", "node", "registers", "bands"])
+        [ids.cast(pa.int64()), pa.array(sizes), names_of(sets), pa.array([r.tobytes() for r in registers], pa.binary())],
+        names=["doc_id", "n", "node", "registers"])
 
 
 def full_rows(ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
@@ -144,20 +146,23 @@ def estimated_similarity(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Ser
     return pd.Series(np.take_along_axis(j, fit.argmax(1)[:, None], 1)[:, 0])
 
 
-def confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets are similar enough, by estimate and then on
-    the full sets."""
+def estimated(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` with their set sizes and estimated similarity."""
     side = nodes.select("node", "n", "registers")
     estimate = F.pandas_udf(estimated_similarity, "double")
-    likely = (pairs.join(side.toDF("a", "n_a", "r_a"), "a").join(side.toDF("b", "n_b", "r_b"), "b")
-              .where((F.col("n_a") * 100 >= F.col("n_b") * percent) & (F.col("n_b") * 100 >= F.col("n_a") * percent))
-              .where(estimate("r_a", "r_b", "n_a", "n_b") >= percent / 100 - MARGIN)
-              .select("a", "b", "n_a", "n_b"))
-    common = F.size(F.array_intersect("s_a", "s_b"))
+    return (pairs.join(side.toDF("a", "n_a", "r_a"), "a").join(side.toDF("b", "n_b", "r_b"), "b")
+            .select("a", "b", "n_a", "n_b", estimate("r_a", "r_b", "n_a", "n_b").alias("estimate")))
+
+
+def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Number of common shingles of the estimated pairs that may be links, and
+    whether they are."""
+    likely = pairs.where((F.col("n_a") * 100 >= F.col("n_b") * percent) & (F.col("n_b") * 100 >= F.col("n_a") * percent)
+                         & (F.col("estimate") >= percent / 100 - MARGIN)).drop("estimate")
+    union = F.col("n_a") + F.col("n_b") - F.col("common")
     return (likely.join(sets.toDF("a", "s_a"), "a").join(sets.toDF("b", "s_b"), "b")
-            .withColumn("_common", common)
-            .where(F.col("_common") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("_common")) * percent)
-            .select("a", "b"))
+            .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("s_a", "s_b")).alias("common"))
+            .select("a", "b", "common", (F.col("common") * 100 >= union * percent).alias("linked")))
 
 
 def find_groups(docs: DataFrame, work_dir: str, percent: int = PERCENT) -> DataFrame:
@@ -172,30 +177,45 @@ def find_groups(docs: DataFrame, work_dir: str, percent: int = PERCENT) -> DataF
     """
     rows = stage.stage_and_reload(mapped(docs, sketch_rows, SKETCH), f"{work_dir}/sketches")
     same = rows.where("n > 0").groupBy("node").agg(
-        F.min_by(F.struct("n", "registers", "bands"), "doc_id").alias("s"), F.min("doc_id").alias("doc_id"))
+        F.min_by(F.struct("n", "registers"), "doc_id").alias("s"), F.min("doc_id").alias("doc_id"))
     nodes = stage.stage_and_reload(same.select("node", "doc_id", "s.*"), f"{work_dir}/nodes")
-    places = (nodes.select("node", "n", F.posexplode("bands").alias("band", "key"))
+    places = (nodes.select("node", "n", F.posexplode(band_keys("registers")).alias("band", "key"))
               .withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("band", "key"))).where("size > 1"))
     places = stage.stage_and_reload(places, f"{work_dir}/places")
-    nodes = stage.stage_and_reload(nodes.drop("bands").join(places.select("node").distinct(), "node", "left_semi"),
+    nodes = stage.stage_and_reload(nodes.join(places.select("node").distinct(), "node", "left_semi"),
                                    f"{work_dir}/candidates")
     # The list of candidates grows with the input, so it is never broadcast.
-    wanted = docs.select("doc_id", "text").join(nodes.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
-    sets = stage.stage_and_reload(mapped(wanted, full_rows, FULL).dropDuplicates(["node"]), f"{work_dir}/sets")
+    wanted = (docs.select("doc_id", "text").join(nodes.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
+              .dropDuplicates(["doc_id", "text"]))
+    sets = stage.stage_and_reload(mapped(wanted, full_rows, FULL), f"{work_dir}/sets")
 
     weight = places.groupBy("node").agg(F.sum("size").alias("weight"))
-    stars = compared_with_hubs(places.join(weight, "node"), F.col("weight"))
-    links = stage.stage_and_reload(confirmed(stars, nodes, sets, percent), f"{work_dir}/links")
-    near = graph.components(links, f"{work_dir}/hub-groups")
-
-    rest = stage.stage_and_reload(open_places(places, near, sets, percent), f"{work_dir}/rest")
+    spokes = stage.stage_and_reload(with_hubs(places.join(weight, "node")), f"{work_dir}/spokes")
+    stars = stage.stage_and_reload(estimated(
+        spokes.where("node <> hub").selectExpr(*SPOKE).distinct(), nodes), f"{work_dir}/stars")
+    exact = stage.stage_and_reload(verified(stars, sets, percent), f"{work_dir}/star-links")
+    near = graph.components(exact.where("linked").select("a", "b"), f"{work_dir}/hub-groups")
+
+    def common(similarity: Column) -> Column:
+        return similarity / (1 + similarity) * (F.col("n_a") + F.col("n_b"))
+
+    to_hub = stars.join(exact, ["a", "b"], "left").select(
+        "a", "b", F.coalesce("common", common(F.greatest(F.col("estimate") - MARGIN, F.lit(0)))).alias("low"),
+        F.coalesce("common", common(F.col("estimate") + MARGIN)).alias("high")).distinct()
+    rest = stage.stage_and_reload(open_places(spokes, near, to_hub, sets, percent).join(
+        nodes.select("node", band_keys("registers").alias("keys")), "node"), f"{work_dir}/rest")
     x, y = rest.alias("x"), rest.alias("y")
+    # A pair that shares several buckets is taken in the first of them.
+    first_band = F.array_position(F.zip_with("x.keys", "y.keys", lambda p, q: p == q), True) - 1
+    common_at_most = F.least("x.of_hub", "y.of_hub") + F.least("x.others", "y.others")
     pairs = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.key") == F.col("y.key"))
                     & (F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root"))
-                    & (F.col("y.n") <= F.col("x.most")) & (F.col("x.n") <= F.col("y.most")))
+                    & (F.col("y.n") <= F.col("x.most")) & (F.col("x.n") <= F.col("y.most"))
+                    & (common_at_most * (100 + percent) + 1e-3 >= (F.col("x.n") + F.col("y.n")) * percent)
+                    & (first_band == F.col("x.band")))
              .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    more = confirmed(pairs, nodes, sets, percent)
-    groups = graph.components(links.union(more), f"{work_dir}/groups")
+    more = verified(estimated(pairs, nodes), sets, percent).where("linked").select("a", "b")
+    groups = graph.components(near.toDF("a", "b").union(more), f"{work_dir}/groups")
 
     named = rows.select("doc_id", "n", "node").join(groups, "node", "left").withColumn(
         "root", F.when(F.col("n") > 0, F.coalesce("root", "node")))
@@ -206,34 +226,47 @@ def find_groups(docs: DataFrame, work_dir: str, percent: int = PERCENT) -> DataF
         F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
-def compared_with_hubs(places: DataFrame, rank: Column) -> DataFrame:
-    """Pairs of each node with the highest ranked node of each of its buckets."""
-    hubs = places.groupBy("band", "key").agg(F.max(F.struct(rank.alias("rank"), "node"))["node"].alias("hub"))
-    return (places.join(hubs, ["band", "key"]).where("node <> hub")
-            .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
+def band_keys(registers: str) -> Column:
+    """One key for each band of registers, the same where all of them are equal."""
+    width = 2 * BAND
+    return F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)), lambda i: F.xxhash64(
+        F.substring(F.col(registers), i * width + 1, F.lit(width))))
 
 
-def open_places(places: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def with_hubs(places: DataFrame) -> DataFrame:
+    """``places`` with the node of greatest ``weight`` in each bucket as its ``hub``."""
+    hubs = places.groupBy("band", "key").agg(F.max(F.struct("weight", "node"))["node"].alias("hub"))
+    return places.join(hubs, ["band", "key"]).select("band", "key", "node", "n", "hub")
+
+
+def open_places(places: DataFrame, groups: DataFrame, to_hub: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Places in buckets that hold several groups, without nodes that can have no
     partner in their bucket.
 
     If ``u`` of a node's ``n`` shingles occur in no other candidate, a partner
     of size ``s`` shares at most ``n - u`` of them, and the union has at least
     ``s + u``. So ``s`` is at most ``100 (n - u) / percent - u``.
+
+    ``of_hub`` is the greatest number of shingles that a node can share with the
+    hub of the bucket, and ``others`` how many more it can share with any node.
     """
     labelled = places.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = (labelled.groupBy("band", "key").agg(F.min("root").alias("r0"), F.max("root").alias("r1"))
              .where("r0 <> r1").select("band", "key"))
     several = labelled.join(mixed, ["band", "key"])
     asked = several.select("node").distinct()
-    alone = (sets.join(asked, "node").select("node", F.explode("shingles").alias("shingle"))
-             .groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"), F.min("node").alias("node"))
-             .where("holders = 1").groupBy("node").agg(F.count(F.lit(1)).alias("u")))
-    bounded = (several.join(alone, "node", "left").withColumn("u", F.coalesce("u", F.lit(0)))
+    alone = (sets.join(asked, "node").select(F.xxhash64("node").alias("holder"), F.explode("shingles").alias("shingle"))
+             .groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"), F.min("holder").alias("holder"))
+             .where("holders = 1").groupBy("holder").agg(F.count(F.lit(1)).alias("u")))
+    bounded = (several.join(alone, F.xxhash64("node") == F.col("holder"), "left").withColumn("u", F.coalesce("u", F.lit(0)))
                .withColumn("most", (F.col("n") - F.col("u")) * (100 / percent) - F.col("u") + 1e-6)
                .where(F.col("most") >= F.col("n") * (percent / 100)))
     least = bounded.groupBy("band", "key").agg(F.min("n").alias("least"), F.count(F.lit(1)).alias("left")).where("left > 1")
-    return bounded.join(least, ["band", "key"]).where("least <= most").select("band", "key", "node", "root", "n", "most")
+    left = bounded.join(least, ["band", "key"]).where("least <= most")
+    # A hub has no entry of its own, and shares all its shingles with itself.
+    return left.selectExpr("*", *SPOKE).join(to_hub, ["a", "b"], "left").select(
+        "band", "key", "node", "root", "n", "most", F.coalesce("high", "n").alias("of_hub"),
+        F.greatest(F.col("n") - F.coalesce("low", "n") - F.col("u"), F.lit(0)).alias("others"))
 
 
 def drop_near_duplicates(docs: DataFrame, work_dir: str, percent: int = PERCENT) -> DataFrame:
