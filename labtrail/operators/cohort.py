@@ -241,6 +241,33 @@ def first_positive_per_patient(lab_obs: DataFrame) -> DataFrame:
                                          F.count(F.lit(1)).alias("n_positive"))
 
 
+def time_to_negative_curve(lab_obs: DataFrame) -> DataFrame:
+    """Kaplan-Meier estimate of how long patients stay positive.
+
+    A patient is followed from the first Detected day to the first later
+    Notdetected day, or to the last day with any result if there is none. One
+    row per number of days after which some patient turned negative. Rows
+    without a patient or a real ``yyyyMMdd`` day take no part.
+    """
+    days = (lab_obs.select("patient_id", valid_day("ob_dt_cleaned").alias("day"), "ob_value_noted")
+            .where("patient_id IS NOT NULL AND day IS NOT NULL").distinct())
+    first = days.where(F.col("ob_value_noted") == DETECTED).groupBy("patient_id").agg(F.min("day").alias("start"))
+    negative = (F.col("ob_value_noted") == NOT_DETECTED) & (F.col("day") > F.col("start"))
+    followed = days.join(first, "patient_id").groupBy("patient_id", "start").agg(
+        F.min(F.when(negative, F.col("day"))).alias("end"), F.max("day").alias("last"))
+    times = followed.groupBy(F.datediff(F.coalesce("end", "last"), "start").alias("days")).agg(
+        F.count(F.lit(1)).alias("patients"), F.count("end").alias("events"))
+    # One row per number of days is left, so these windows need no partitions.
+    from_here = Window.orderBy(F.desc("days"))
+    so_far = Window.orderBy("days")
+    at_risk, events = F.col("at_risk"), F.col("events")
+    variance = F.sum(events / F.nullif(at_risk * (at_risk - events), F.lit(0))).over(so_far)
+    return (times.withColumn("at_risk", F.sum("patients").over(from_here)).where("events > 0")
+            .withColumn("still_positive", F.product(1 - events / at_risk).over(so_far))
+            .withColumn("std_error", F.when(F.col("still_positive") > 0, F.col("still_positive") * F.sqrt(variance)))
+            .select("days", "at_risk", "events", "still_positive", "std_error"))
+
+
 def latest_result_before_prescription(medications: DataFrame, lab_obs: DataFrame,
                                       slices: int | None = None) -> DataFrame:
     """For each medication row (non-NULL patient, valid day), the day and class

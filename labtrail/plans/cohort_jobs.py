@@ -259,6 +259,37 @@ GROUP BY patient_id
 """
 
 
+def time_to_negative_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long patients stay positive, with those never seen negative."""
+    return cohort.time_to_negative_curve(inputs.staged_lab_obs(spark, tables_dir))
+
+
+TIME_TO_NEGATIVE_CURVE_SQL = with_ctes(HISTORY_CTE) + f"""
+, dated AS (
+  SELECT patient_id, ob_value_noted, {_valid_day_sql('ob_dt_cleaned')} AS day FROM lab_obs WHERE patient_id IS NOT NULL
+), starts AS (
+  SELECT patient_id, min(day) AS start FROM dated WHERE ob_value_noted = 'Detected' AND day IS NOT NULL GROUP BY ALL
+), ends AS (
+  SELECT start, (SELECT min(day) FROM dated d WHERE d.patient_id = s.patient_id AND day > start
+                 AND ob_value_noted = 'Notdetected') AS negative,
+         (SELECT max(day) FROM dated d WHERE d.patient_id = s.patient_id) AS last
+  FROM starts s
+), times AS (
+  SELECT CAST(coalesce(negative, last) - start AS INTEGER) AS days, negative IS NOT NULL AS event FROM ends
+), steps AS (
+  SELECT days, (SELECT count(*) FROM times t WHERE t.days >= e.days) AS at_risk, count(*) AS events
+  FROM times e WHERE event GROUP BY days
+), curve AS (
+  SELECT *, product(1 - events / at_risk) OVER (ORDER BY days) AS still_positive,
+         sum(CASE WHEN at_risk > events THEN events / (at_risk * (at_risk - events)) END) OVER (ORDER BY days) AS v
+  FROM steps
+)
+SELECT days, at_risk, events, still_positive,
+       CASE WHEN still_positive > 0 THEN still_positive * sqrt(v) END AS std_error
+FROM curve
+"""
+
+
 def latest_result_before_prescription(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each prescription, the patient's latest lab result on or before its day."""
     return cohort.latest_result_before_prescription(inputs.staged_medications(spark, tables_dir),

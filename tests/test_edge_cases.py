@@ -117,3 +117,16 @@ def test_not_in_semantics_for_null_days(spark):
         "resource_medicationReference_display", F.lit("d"))
     kept = cohort.meds_not_on_positive_day(meds, lab).collect()
     assert sorted((r.patient_id or "-") for r in kept) == ["-", "p", "q"]
+
+
+def test_curve_counts_patients_never_seen_negative(spark):
+    rows = [("a", "20240101", "Detected"), ("a", "20240104", "Notdetected"), ("a", "20240104", "Notdetected"),
+            ("b", "20240101", "Detected"), ("b", "20240103", ""), ("c", "20240110", "Detected"),
+            ("c", "20240115", "Notdetected"), ("d", "20240101", "Detected"), ("d", "20240109", "Detected"),
+            ("e", "20240101", "Notdetected"), ("f", "20241301", "Detected"), (None, "20240101", "Detected")]
+    obs = spark.createDataFrame(rows, "patient_id string, ob_dt_cleaned string, ob_value_noted string")
+    got = {r.days: (r.at_risk, r.events, round(r.still_positive, 6), round(r.std_error, 6))
+           for r in cohort.time_to_negative_curve(obs).collect()}
+    assert got == {3: (3, 1, 0.666667, 0.272166), 5: (2, 1, 0.333333, 0.272166)}
+    alone = obs.where("patient_id = 'a'")
+    assert [(r.still_positive, r.std_error) for r in cohort.time_to_negative_curve(alone).collect()] == [(0.0, None)]
