@@ -34,7 +34,7 @@ def no_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def balanced_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Say how many words of each document the training mix takes."""
+    """Take from each source the words that the training mix has room for."""
     return mixing.take_mix(docs)
 
 

@@ -13,9 +13,10 @@ source may be repeated. Three steps give every document its share:
    to its shards (documents are spread over shards by a hash of their id).
 3. *Selection.* A shard lays its documents end to end in a seeded order. It
    takes all of its words as often as its seats allow, and for the remainder
-   takes blocks spaced evenly from a seeded start. How many words of a
-   document fall in taken blocks follows from its position alone, so no block
-   is ever a row.
+   takes blocks spaced evenly from a seeded start. Which words of a document
+   fall in taken blocks follows from its position alone, so no block is ever a
+   row. The mix holds each document as often as it is taken whole, and the
+   words of its taken blocks once more.
 
 Only sums per source and per (source, shard) are sorted or ranked. A source
 that holds most rows is split over all shards.
@@ -103,16 +104,17 @@ def apportion(shares: DataFrame, group: list[str], key: list[str], share: str, s
     return joined.select(*kept, (F.col("r._sure") + F.coalesce(F.col("w._won"), F.lit(0))).alias("seats"))
 
 
-def mix_sources(docs: DataFrame, mix_fraction: float = MIX_FRACTION, cycle: tuple[int, ...] = WEIGHT_CYCLE,
-                max_repeats: int = MAX_REPEATS, block_words: int = BLOCK_WORDS, shards: int = SHARDS,
-                seed: int = SEED) -> DataFrame:
+def mix_parts(docs: DataFrame, mix_fraction: float = MIX_FRACTION, cycle: tuple[int, ...] = WEIGHT_CYCLE,
+              max_repeats: int = MAX_REPEATS, block_words: int = BLOCK_WORDS, shards: int = SHARDS,
+              seed: int = SEED) -> DataFrame:
     """Share a mix of ``mix_fraction`` times all words among the documents.
 
     ``docs`` has ``doc_id, source, size``; other columns are kept, and names
     that start with an underscore are for this function's own use. Adds
-    ``source_size``, ``target`` (of the row's source) and ``taken``, the words
-    the mix takes from the row, repeats counted and never above ``max_repeats``
-    times its size.
+    ``source_size``, ``target`` (of the row's source) and ``taken``, what the
+    mix takes from the row: ``passes``, how often all of its words, and
+    ``ranges``, the words taken once more, each from word ``first`` (from 0) to
+    before word ``end``. No word is taken more than ``max_repeats`` times.
 
     A NULL source is a source of its own. A NULL size counts as 0, and such
     rows and sources get 0. Rows that repeat an id each count for themselves.
@@ -146,21 +148,34 @@ def mix_sources(docs: DataFrame, mix_fraction: float = MIX_FRACTION, cycle: tupl
     rest = words - passes * F.col("q._shard_size")
     start = F.pmod(F.xxhash64(F.lit(seed), F.col("q.source"), F.col("q._shard")), F.lit(1000)) / 1000
 
-    def taken_before(position: Column) -> Column:
-        """Words of evenly spaced blocks that lie before a position of the shard."""
+    def is_taken(block: Column) -> Column:
+        """Whether a block of the shard is among the evenly spaced ones."""
         ratio = rest / capacity
-        block = F.floor(position / block_words)
-        before = F.floor(block * ratio + start)
-        inside = F.floor((block + 1) * ratio + start) - before
-        return before * block_words + inside * (position - block * block_words)
-
-    part = taken_before(F.col("d._end")) - taken_before(F.col("d._end") - F.col("d.size"))
-    taken = F.when(F.col("d.size") > 0, passes * F.col("d.size") + part).otherwise(0).cast("long")
+        return F.floor((block + 1) * ratio + start) > F.floor(block * ratio + start)
+
+    begin = F.col("d._end") - F.col("d.size")
+    touched = F.when((F.col("d.size") > 0) & (rest > 0), F.sequence(
+        F.floor(begin / block_words), F.floor((F.col("d._end") - 1) / block_words)))
+    ranges = F.transform(F.filter(touched, is_taken), lambda block: F.struct(
+        F.greatest(block * block_words - begin, F.lit(0)).cast("int").alias("first"),
+        F.least((block + 1) * block_words - begin, F.col("d.size")).cast("int").alias("end")))
+    taken = F.struct(F.when(F.col("d.size") > 0, passes).otherwise(0).cast("int").alias("passes"),
+                     F.coalesce(ranges, F.array().cast("array<struct<first:int,end:int>>")).alias("ranges"))
     names = [F.col(f"d.{c}") for c in docs.columns if c not in ("source_size", "target", "taken")]
     return rows.select(*names, F.col("q.source_size").cast("long").alias("source_size"),
                        F.col("q.target").alias("target"), taken.alias("taken"))
 
 
+def words_in(ranges: Column) -> Column:
+    return F.aggregate(ranges, F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["first"])
+
+
+def mix_sources(docs: DataFrame, **options: object) -> DataFrame:
+    """``mix_parts`` with ``taken`` as a number of words, repeats counted."""
+    return mix_parts(docs, **options).withColumn(
+        "taken", F.col("taken.passes") * F.col("size") + words_in(F.col("taken.ranges")))
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of 150% of all documents takes from each document."""
     docs = tables.read(spark, tables_dir, "documents")
@@ -168,16 +183,37 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix_sources(sized).select("doc_id", "size", "source_size", "target", "taken")
 
 
-def take_mix(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (``doc_id, source, text`` and more) that the mix takes
-    words from, with all their columns and ``size``, ``target`` and ``taken``.
+def cut_words(text: Column, ranges: Column) -> Column:
+    """The words of a text in ``ranges``, with the white space between them."""
+    words = F.regexp_extract_all(text, F.lit(f"[^{tables.WORD_BREAKS[1:]}+{tables.WORD_BREAKS}*"), F.lit(0))
+    cut = tables.let(words, lambda w: F.array_join(F.flatten(F.transform(
+        ranges, lambda r: F.slice(w, r["first"] + 1, r["end"] - r["first"]))), ""))
+    return F.regexp_replace(cut, tables.WORD_BREAKS + r"+\z", "")
+
+
+def take_mix(docs: DataFrame, **options: object) -> DataFrame:
+    """The mix itself, made of ``docs`` (``doc_id, source, text`` and more).
+
+    A document is one row for each time it is taken whole, and one more row with
+    the words of its taken ranges, if any. All columns stay; ``size`` (words of
+    the document), ``target`` and ``taken`` (words of the row) are added.
 
     Shares are worked out on ids and sizes alone. Rows equal in id, source and
     text share one answer.
     """
     mark = F.xxhash64("source", "text")
     sized = docs.select("doc_id", "source", mark.alias("_text"), tables.word_count("text").alias("size"))
-    shares = (mix_sources(sized).where("taken > 0").dropDuplicates(["doc_id", "_text"])
-              .select(F.col("doc_id").alias("_id"), "_text", "size", "target", "taken"))
+    shares = (mix_parts(sized, **options).dropDuplicates(["doc_id", "_text"])
+              .select(F.col("doc_id").alias("_id"), "_text", "size", "target", "taken.*")
+              .where((F.col("passes") > 0) | (F.size("ranges") > 0))
+              .select("_id", "_text", F.struct("size", "target", "passes", "ranges").alias("_share")))
     kept = docs.drop("size", "target", "taken")
-    return kept.join(shares, F.col("doc_id").eqNullSafe(F.col("_id")) & (mark == F.col("_text"))).drop("_id", "_text")
+    joined = kept.join(shares, F.col("doc_id").eqNullSafe(F.col("_id")) & (mark == F.col("_text")))
+    ranges = F.col("_share.ranges")
+    whole = F.struct(F.col("text").alias("text"), F.col("_share.size").alias("taken"))
+    part = F.struct(cut_words(F.col("text"), ranges).alias("text"), words_in(ranges).alias("taken"))
+    copies = F.concat(F.array_repeat(whole, F.col("_share.passes")),
+                      F.when(F.size(ranges) > 0, F.array(part)).otherwise(F.array_repeat(whole, 0)))
+    names = [F.col("_copy.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in kept.columns]
+    return joined.withColumn("_copy", F.explode(copies)).select(
+        *names, "_share.size", "_share.target", "_copy.taken")
