@@ -9,9 +9,10 @@ behind the placeholders) must be consistent: each value in the item stands for
 one value in the document and the other way round, as it does when a question
 is given new parameters.
 
-The benchmark is indexed at every word, documents at every ``stride`` words,
-so each shared run of ``window + stride - 1`` words or more holds an indexed
-window of both. No run of that length can be missed.
+Windows start at every word of both sides, so no shared run of ``window`` words
+is missed and every slot near one is compared. With a larger ``stride``,
+documents are read at every ``stride`` words only: shorter runs are then found
+or missed by position, and slots between the windows are not compared.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from labtrail.llm import tables
 
-WINDOW, STRIDE = 8, 6
+WINDOW, STRIDE = 8, 1
 # Words of a window that must be more than a placeholder.
 MIN_LITERALS = 4
 
