@@ -9,6 +9,11 @@ behind the placeholders) must be consistent: each value in the item stands for
 one value in the document and the other way round, as it does when a question
 is given new parameters.
 
+A phrase that many texts use is no copy of an item that begins with it. An
+occurrence therefore counts only if its matched windows cover ``min_share`` of
+the item's words. A word put in or left out ends one alignment and begins
+another close by, so such neighbours are measured together.
+
 Windows start at every word of both sides, so no shared run of ``window`` words
 is missed and every slot near one is compared. With a larger ``stride``,
 documents are read at every ``stride`` words only: shorter runs are then found
@@ -17,7 +22,7 @@ or missed by position, and slots between the windows are not compared.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labtrail.llm import tables
@@ -25,6 +30,8 @@ from labtrail.llm import tables
 WINDOW, STRIDE = 8, 1
 # Words of a window that must be more than a placeholder.
 MIN_LITERALS = 4
+# Part of an item's words that a document must hold.
+MIN_SHARE = 0.6
 
 # Units that stand behind a number.
 UNITS = ("mm", "cm", "m", "km", "in", "ft", "mi", "miles", "meters", "metres", "g", "kg", "mg", "lb", "lbs", "oz",
@@ -48,9 +55,9 @@ def templated(text: Column) -> Column:
 
 
 def template_windows(rows: DataFrame, keys: list[str], window: int, stride: int) -> DataFrame:
-    """``keys``, ``at`` (word position), ``hash`` (of the template window) and
-    ``slots`` (the original words behind its placeholders) of every
-    ``stride``-th window of ``text``."""
+    """``keys``, ``at`` (word position), ``hash`` (of the template window),
+    ``slots`` (the original words behind its placeholders) and ``size`` (words
+    of the text) of every ``stride``-th window of ``text``."""
     text = F.coalesce(F.col("text"), F.lit(""))
 
     def with_slots(template: Column) -> Column:
@@ -64,7 +71,7 @@ def template_windows(rows: DataFrame, keys: list[str], window: int, stride: int)
         starts = F.when(size >= window, F.sequence(F.lit(0), size - window, F.lit(stride)))
         return F.transform(starts, lambda i: F.struct(
             i.alias("at"), F.xxhash64(F.slice(words["template"], i + 1, window)).alias("hash"),
-            F.array_compact(F.slice(words["slots"], i + 1, window)).alias("slots")))
+            F.array_compact(F.slice(words["slots"], i + 1, window)).alias("slots"), size.alias("size")))
 
     windows = rows.select(*keys, F.explode(tables.let(templated(text), with_slots)).alias("w")).select(*keys, "w.*")
     return windows.withColumn("slots", F.coalesce("slots", F.array().cast("array<string>")))
@@ -78,7 +85,7 @@ def one_to_one(pairs: Column) -> Column:
 
 
 def occurrences(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, stride: int = STRIDE,
-                min_literals: int = MIN_LITERALS) -> DataFrame:
+                min_literals: int = MIN_LITERALS, min_share: float = MIN_SHARE) -> DataFrame:
     """Benchmark items found in documents.
 
     ``docs`` has ``doc_id, text`` and ``benchmark`` has ``item_id, text``.
@@ -88,8 +95,9 @@ def occurrences(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, str
     ``changed`` (whether slots hold other values than the item's).
 
     Texts that are NULL, empty or shorter than a window match nothing, and
-    neither do windows with fewer than ``min_literals`` ordinary words. Rows
-    equal in id and text give the same occurrence once.
+    neither do windows with fewer than ``min_literals`` ordinary words. Matches
+    on less than ``min_share`` of an item's words are left out. Rows equal in id
+    and text give the same occurrence once.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     scanned = template_windows(keyed, ["doc_id", "text_hash"], window, stride)
@@ -101,15 +109,29 @@ def occurrences(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, str
     matched = (scanned.alias("d").join(items.alias("i"), F.col("d.hash") == F.col("i.hash"))
                .where(F.size("d.slots") == F.size("i.slots"))
                .select("d.doc_id", "d.text_hash", "i.item_id", F.col("d.at").alias("at"),
-                       (F.col("d.at") - F.col("i.at")).alias("_shift"), pairs.alias("_pairs")))
-    found = (matched.groupBy("doc_id", "text_hash", "item_id", "_shift")
-             .agg(F.min("at").alias("at"), (F.max("at") - F.min("at") + window).alias("n_words"),
-                  F.flatten(F.collect_set("_pairs")).alias("_pairs")))
-    return (found.where(one_to_one(F.col("_pairs")))
-            .withColumn("changed", F.exists("_pairs", lambda p: p["a"] != p["b"])).drop("_pairs", "_shift"))
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
+                       (F.col("d.at") - F.col("i.at")).alias("_shift"), pairs.alias("_pairs"),
+                       F.col("i.at").alias("_item_at"), F.col("i.size").alias("_item_size")))
+    aligned = (matched.groupBy("doc_id", "text_hash", "item_id", "_item_size", "_shift")
+               .agg(F.min("at").alias("at"), (F.max("at") + window).alias("_end"),
+                    F.flatten(F.collect_set("_pairs")).alias("_pairs"), F.collect_set("_item_at").alias("_item_at"))
+               .where(one_to_one(F.col("_pairs"))))
+    # Alignments less than a window apart are one occurrence with words put in or left out.
+    item = ["doc_id", "text_hash", "item_id", "_item_size"]
+    by_shift = Window.partitionBy(*item).orderBy("_shift")
+    apart = F.coalesce(F.col("_shift") - F.lag("_shift").over(by_shift) >= window, F.lit(True))
+    found = (aligned.withColumn("_apart", apart.cast("int"))
+             .withColumn("_part", F.sum("_apart").over(by_shift.rowsBetween(Window.unboundedPreceding, 0)))
+             .groupBy(*item, "_part")
+             .agg(F.min("at").alias("at"), (F.max("_end") - F.min("at")).alias("n_words"),
+                  F.max(F.exists("_pairs", lambda p: p["a"] != p["b"])).alias("changed"),
+                  F.flatten(F.collect_set("_item_at")).alias("_item_at")))
+    covered = F.size(F.array_distinct(F.flatten(F.transform(
+        F.array_distinct("_item_at"), lambda i: F.sequence(i, i + window - 1)))))
+    return (found.where(covered >= F.col("_item_size") * min_share)
+            .select("doc_id", "text_hash", "item_id", "at", "n_words", "changed"))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
     """``docs`` without the rows whose text holds a benchmark item. All columns
     stay, and so do NULL and empty texts."""
     found = (occurrences(docs.select("doc_id", "text"), benchmark, **options)
