@@ -14,6 +14,10 @@ occurrence therefore counts only if its matched windows cover ``min_share`` of
 the item's words. A word put in or left out ends one alignment and begins
 another close by, so such neighbours are measured together.
 
+Little is left of a template that is mostly placeholders, such as a list of
+numbers. Such windows are compared by their original words, and so are whole
+items that are no longer than a window.
+
 Windows start at every word of both sides, so no shared run of ``window`` words
 is missed and every slot near one is compared. With a larger ``stride``,
 documents are read at every ``stride`` words only: shorter runs are then found
@@ -22,13 +26,16 @@ or missed by position, and slots between the windows are not compared.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labtrail.llm import tables
 
 WINDOW, STRIDE = 8, 1
-# Words of a window that must be more than a placeholder.
+# Windows with fewer ordinary words than this are compared by their original
+# words, and items with fewer words are no more than a phrase.
 MIN_LITERALS = 4
 # Part of an item's words that a document must hold.
 MIN_SHARE = 0.6
@@ -54,27 +61,58 @@ def templated(text: Column) -> Column:
     return F.lower(text)
 
 
-def template_windows(rows: DataFrame, keys: list[str], window: int, stride: int) -> DataFrame:
-    """``keys``, ``at`` (word position), ``hash`` (of the template window),
-    ``slots`` (the original words behind its placeholders) and ``size`` (words
-    of the text) of every ``stride``-th window of ``text``."""
-    text = F.coalesce(F.col("text"), F.lit(""))
+def template_windows(rows: DataFrame, keys: list[str], window: int, stride: int, min_literals: int,
+                     runs: Callable[[Column], list[tuple[Column, Column]]]) -> DataFrame:
+    """Every ``stride``-th window of ``text``, and further runs of words.
+
+    Has ``keys``, ``at`` (word position), ``n`` (words), ``hash``, ``slots``
+    (the original words behind its placeholders) and ``size`` (words of the
+    text). The hash is that of the template. If fewer than ``min_literals`` words
+    of a window are ordinary ones, all its original words are hashed, and are
+    its slots.
+
+    ``runs`` gives, for the number of words of a text, pairs of a length and the
+    starts of runs of that length. They are hashed by their original words and
+    have no slots.
+    """
+    text = F.btrim(F.coalesce(F.col("text"), F.lit("")), F.lit(" \t\n\x0b\f\r"))
+    edges = r"^[^\p{L}\p{N}]+(?=.*[\p{L}\p{N}])|(?<=[\p{L}\p{N}%$])[^\p{L}\p{N}%$]+$"
 
     def with_slots(template: Column) -> Column:
         words = F.split(template, r"\s+")
         behind = F.when(F.contains(template, F.lit("<")), F.zip_with(
-            F.split(text, r"\s+"), words, lambda raw, t: F.when(F.contains(t, F.lit("<")), raw)))
+            F.split(text, r"\s+"), words, lambda raw, t: F.when(
+                F.contains(t, F.lit("<")), F.lower(F.regexp_replace(raw, edges, "")))))
         return tables.let(F.struct(words.alias("template"), behind.alias("slots")), cut)
 
+    def original(words: Column, start: Column, n: Column) -> Column:
+        template = F.slice(words["template"], start + 1, n)
+        return F.when(words["slots"].isNull(), template).otherwise(F.zip_with(
+            F.slice(words["slots"], start + 1, n), template, lambda slot, t: F.coalesce(slot, t)))
+
     def cut(words: Column) -> Column:
         size = F.size(words["template"])
         starts = F.when(size >= window, F.sequence(F.lit(0), size - window, F.lit(stride)))
-        return F.transform(starts, lambda i: F.struct(
-            i.alias("at"), F.xxhash64(F.slice(words["template"], i + 1, window)).alias("hash"),
-            F.array_compact(F.slice(words["slots"], i + 1, window)).alias("slots"), size.alias("size")))
+        none = F.array().cast("array<string>")
+
+        def entry(at: Column, n: Column, code: Column, slots: Column) -> Column:
+            return F.struct(at.alias("at"), n.alias("n"), code.alias("hash"), slots.alias("slots"), size.alias("size"))
+
+        def at_window(i: Column) -> Column:
+            slots = F.coalesce(F.array_compact(F.slice(words["slots"], i + 1, window)), none)
+            n = F.lit(window)
+            return tables.let(slots, lambda found: F.when(
+                window - F.size(found) >= min_literals,
+                entry(i, n, F.xxhash64(F.slice(words["template"], i + 1, n)), found)).otherwise(
+                tables.let(original(words, i, n), lambda plain: entry(i, n, F.xxhash64(n, plain), plain))))
+
+        def of_length(n: Column, places: Column) -> Column:
+            return F.transform(places, lambda i: entry(i, n, F.xxhash64(n, original(words, i, n)), none))
+
+        further = [of_length(n, places) for n, places in runs(size)]
+        return F.flatten(F.array_compact(F.array(F.transform(starts, at_window), *further)))
 
-    windows = rows.select(*keys, F.explode(tables.let(templated(text), with_slots)).alias("w")).select(*keys, "w.*")
-    return windows.withColumn("slots", F.coalesce("slots", F.array().cast("array<string>")))
+    return rows.select(*keys, F.explode(tables.let(templated(text), with_slots)).alias("w")).select(*keys, "w.*")
 
 
 def one_to_one(pairs: Column) -> Column:
@@ -94,25 +132,28 @@ def occurrences(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, str
     (words from the first to the end of the last matched window) and
     ``changed`` (whether slots hold other values than the item's).
 
-    Texts that are NULL, empty or shorter than a window match nothing, and
-    neither do windows with fewer than ``min_literals`` ordinary words. Matches
+    Texts that are NULL or empty match nothing. Items with fewer than
+    ``min_literals`` words match only documents with no other words. Matches
     on less than ``min_share`` of an item's words are left out. Rows equal in id
     and text give the same occurrence once.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    scanned = template_windows(keyed, ["doc_id", "text_hash"], window, stride)
-    items = (template_windows(benchmark.select("item_id", "text"), ["item_id"], window, 1)
-             .where(window - F.size("slots") >= min_literals).dropDuplicates())
-    plain = r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}%$]+$"
-    pairs = F.zip_with("i.slots", "d.slots", lambda a, b: F.struct(
-        F.lower(F.regexp_replace(a, plain, "")).alias("a"), F.lower(F.regexp_replace(b, plain, "")).alias("b")))
+    filled = benchmark.select("item_id", "text").where(F.regexp_like("text", F.lit(r"\S")))
+    items = template_windows(filled, ["item_id"], window, 1, min_literals, lambda size: [
+        (size, F.when(size <= window, F.array(F.lit(0))))]).dropDuplicates()
+    # At most one length for each word of a window.
+    lengths = sorted(r["size"] for r in items.where(F.col("size") <= window).select("size").distinct().collect())
+    scanned = template_windows(keyed, ["doc_id", "text_hash"], window, stride, min_literals, lambda size: [
+        (F.lit(n), F.when(size >= n, F.sequence(F.lit(0), size - n)) if n >= min_literals
+         else F.when(size == n, F.array(F.lit(0)))) for n in lengths])
+    pairs = F.zip_with("i.slots", "d.slots", lambda a, b: F.struct(a.alias("a"), b.alias("b")))
     matched = (scanned.alias("d").join(items.alias("i"), F.col("d.hash") == F.col("i.hash"))
                .where(F.size("d.slots") == F.size("i.slots"))
                .select("d.doc_id", "d.text_hash", "i.item_id", F.col("d.at").alias("at"),
                        (F.col("d.at") - F.col("i.at")).alias("_shift"), pairs.alias("_pairs"),
-                       F.col("i.at").alias("_item_at"), F.col("i.size").alias("_item_size")))
+                       F.struct("i.at", "i.n").alias("_item_at"), F.col("i.size").alias("_item_size")))
     aligned = (matched.groupBy("doc_id", "text_hash", "item_id", "_item_size", "_shift")
-               .agg(F.min("at").alias("at"), (F.max("at") + window).alias("_end"),
+               .agg(F.min("at").alias("at"), F.max(F.col("at") + F.col("_item_at.n")).alias("_end"),
                     F.flatten(F.collect_set("_pairs")).alias("_pairs"), F.collect_set("_item_at").alias("_item_at"))
                .where(one_to_one(F.col("_pairs"))))
     # Alignments less than a window apart are one occurrence with words put in or left out.
@@ -126,7 +167,7 @@ def occurrences(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, str
                   F.max(F.exists("_pairs", lambda p: p["a"] != p["b"])).alias("changed"),
                   F.flatten(F.collect_set("_item_at")).alias("_item_at")))
     covered = F.size(F.array_distinct(F.flatten(F.transform(
-        F.array_distinct("_item_at"), lambda i: F.sequence(i, i + window - 1)))))
+        F.array_distinct("_item_at"), lambda i: F.sequence(i["at"], i["at"] + i["n"] - 1)))))
     return (found.where(covered >= F.col("_item_size") * min_share)
             .select("doc_id", "text_hash", "item_id", "at", "n_words", "changed"))
 
