@@ -8,15 +8,19 @@ an open block the label of its nearest decided neighbours: content if they
 agree, and otherwise that of the nearer one.
 
 Elements that never hold article text (menus, footers, forms, scripts, comment
-sections and the like) decide for all blocks inside them. When a page marks its
-article, blocks inside it are content unless links dominate them, and blocks
-outside are not.
+sections and the like) decide for all blocks inside them. Forms and elements
+with a telling class may also be wrapped around the whole page. They do not
+decide if they hold most of its text, nor for a main element inside them, nor,
+in a form, for an article. When a page marks its article, blocks inside it are
+content unless links dominate them, and blocks outside are not. A heading of the
+article may be a link.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -35,13 +39,17 @@ STOP_WORDS = frozenset(
 # elements that end a block of text.
 HIDDEN = frozenset("head script style noscript template svg iframe object select textarea title".split())
 ASIDE = frozenset("nav footer aside form button dialog menu".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCK = frozenset("address article blockquote body center dd div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
                   "header hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()) | ASIDE
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# Words in a class, id or role that mark boilerplate.
+# Words in a class, id or role that mark boilerplate. "has-sidebar" and the like
+# tell what is beside or inside an element, not what it is.
 BOILERPLATE = re.compile(
-    r"(?i)(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|nav\w*|newsletter|"
+    r"(?i)(?<![a-z])(?<!\bhas-)(?<!\bno-)(?<!\bwith-)(?<!\bwithout-)(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|nav\w*|newsletter|"
     r"notices?|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])")
+# Those that are no article text even where they are most of a page.
+NEVER_TEXT = re.compile(r"(?i)comment|disqus|cookie|consent|popup|newsletter|menu|nav|footer")
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 NAMED = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 RAW_END = {tag: re.compile(rf"(?i)</{tag}\s*>") for tag in ("script", "style", "textarea", "title")}
@@ -50,18 +58,31 @@ LONG, SHORT = 25, 10  # words
 MAX_LINKS, MIN_STOP_WORDS = 0.5, 0.15
 
 
-def blocks(page: str) -> Iterator[tuple[str, float, bool, bool]]:
-    """Text, share of linked characters, whether inside boilerplate and whether
-    inside the article, of each block of a page, in order."""
-    open_tags: list[tuple[str, str]] = []  # name and role: hidden, aside, article or none
-    counts = {"hidden": 0, "aside": 0, "article": 0, "link": 0, "": 0}
+def blocks(page: str) -> Iterator[tuple[str, float, bool, bool, list[int]]]:
+    """Text, share of linked characters, whether inside boilerplate, whether
+    inside the article, and the wrappers around it that may be boilerplate (by
+    the position of their tags), of each block of a page, in order."""
+    # Name, role (hidden, aside, wrapper, article, link or none) and position.
+    open_tags: list[tuple[str, str, int]] = []
+    counts = {"hidden": 0, "aside": 0, "wrapper": 0, "article": 0, "link": 0, "": 0}
     text, linked, at = [], 0, 0
 
-    def close() -> tuple[str, float, bool, bool] | None:
+    def wrappers() -> list[int]:
+        around: list[tuple[str, int]] = []
+        for tag, role, position in open_tags if counts["wrapper"] else ():
+            if role == "wrapper":
+                around.append((tag, position))
+            elif role == "article":
+                around = [w for w in around if tag != "main" and w[0] != "form"]
+        return [position for _, position in around]
+
+    def close() -> tuple[str, float, bool, bool, list[int]] | None:
         nonlocal text, linked
         whole = " ".join("".join(text).split())
         share, text, linked = linked / max(len(whole), 1), [], 0
-        return (whole, share, counts["aside"] > 0, counts["article"] > 0) if whole else None
+        if counts["article"] and next((t for t, *_ in reversed(open_tags) if t in BLOCK), "") in HEADINGS:
+            share = 0.0
+        return (whole, share, counts["aside"] > 0, counts["article"] > 0, wrappers()) if whole else None
 
     def add(piece: str) -> None:
         nonlocal linked
@@ -79,9 +100,9 @@ def blocks(page: str) -> Iterator[tuple[str, float, bool, bool]]:
         if name in BLOCK and (block := close()):
             yield block
         if found[1]:
-            if any(name == tag for tag, _ in open_tags):
+            if any(name == tag for tag, *_ in open_tags):
                 while open_tags:
-                    tag, role = open_tags.pop()
+                    tag, role, _ = open_tags.pop()
                     counts[role] -= 1
                     if tag == name:
                         break
@@ -91,11 +112,14 @@ def blocks(page: str) -> Iterator[tuple[str, float, bool, bool]]:
         elif name not in VOID and not found[3].endswith("/"):
             marks = " ".join("".join(m) for m in NAMED.findall(found[3]))
             role = ("hidden" if name in HIDDEN else "article" if name in ("article", "main") else "link" if name == "a"
-                    else "aside" if name in ASIDE or name not in ("html", "body") and BOILERPLATE.search(marks)
-                    or name == "header" and not counts["article"] else "")
+                    else "aside" if name in ASIDE and name != "form" or name == "header" and not counts["article"]
+                    else "")
+            named = [] if role or name in ("html", "body") else BOILERPLATE.findall(marks)
+            if named or name == "form":
+                role = "aside" if any(map(NEVER_TEXT.match, named)) else "wrapper"
             if name in ("p", "li") and open_tags and open_tags[-1][0] == name:
                 counts[open_tags.pop()[1]] -= 1  # their end tags may be left out
-            open_tags.append((name, role))
+            open_tags.append((name, role, at))
             counts[role] += 1
     add(page[at:])
     if block := close():
@@ -120,7 +144,13 @@ def decide(text: str, links: float, aside: bool, inside: bool, has_article: bool
 def main_text(page: str | None) -> str:
     """Blocks of the article in page order, joined by an empty line. Empty for a
     NULL or empty page and for a page without content."""
-    found = list(blocks(page or ""))
+    cut = list(blocks(page or ""))
+    sizes = Counter()
+    for text, _, _, _, around in cut:
+        sizes.update(dict.fromkeys(around, len(text)))
+    most = sum(len(text) for text, *_ in cut) / 2
+    found = [(text, links, aside or any(sizes[w] <= most for w in around), inside)
+             for text, links, aside, inside, around in cut]
     has_article = any(inside and not aside for _, _, aside, inside in found)
     first = [decide(*block, has_article) for block in found]
     near: list[tuple[int, bool] | None] = []

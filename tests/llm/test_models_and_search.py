@@ -18,6 +18,13 @@ MORE = "It is a good day for the fox and the dog, and they are at the river with
      f"<ul><li><a href=x>Home</a><li><a href='y>'>About</a></ul><div id=comments><p>{STORY}</p></div>",
      f"{STORY}\n\nShort head\n\n{MORE}"),
     (f"<script>var a = '</p><p>{STORY}';</script><style>p {{}}</style><!-- {MORE} --><p>{STORY}", STORY),
+    (f"<form><div class='menu'>{MORE}</div><p>{STORY}</p><p>{STORY}</p></form>", f"{STORY}\n\n{STORY}"),
+    (f"<form><article><h2><a href=x>Linked title</a></h2><p>{STORY}</p><p><a href=y>More</a></p></article></form>"
+     f"<p>{MORE}</p><p>{MORE}</p>", f"Linked title\n\n{STORY}"),
+    (f"<div class='content has-sidebar'><p>{STORY}</p></div><div class='sidebar'>{MORE}</div><p>{MORE}</p>",
+     f"{STORY}\n\n{MORE}"),
+    (f"<div class='sidebar-left'><main><p>{STORY}</p></main></div><div id='comments'><p>{MORE * 9}</p></div>", STORY),
+    (f"<p>{STORY} {STORY}</p><div class='related'><article>{MORE}</article></div>", f"{STORY} {STORY}"),
     (f"<article><p>{STORY}</p><form><p>{MORE}</p></form><div class='ad'>{MORE}</div></article><p>{MORE}</p>", STORY),
 ])
 def test_main_text(page, text):
