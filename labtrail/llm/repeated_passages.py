@@ -18,8 +18,9 @@ wherever they stand. Neighbouring windows with one anchor form a passage:
    least document id of each window.
 4. The answers go back to the documents, which drop the covered words.
 
-Words are compared by 32 bits of their hash: two windows that differ in a single
-word are mistaken for each other once in four billion times.
+Words are compared by all 64 bits of their hash. Half of them would not do: a
+passage that many documents share but for one word of their own has as many
+pairs of windows as the square of their number.
 """
 
 from __future__ import annotations
@@ -78,20 +79,19 @@ def passages(docs: DataFrame) -> DataFrame:
 
 
 def cut(docs: DataFrame) -> DataFrame:
-    """The words of the passages listed in ``places``, as 32-bit numbers."""
+    """The words of the passages listed in ``places``, as 64-bit hashes."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, places = batch.column("doc_id").to_pylist(), batch.column("places")
             for first, last, data, bounds in buffers.slices(batch.column("text")):
                 found = words.split(data, bounds)
-                short = (found.hash >> np.uint64(32)).astype(np.uint32)
                 starts = np.searchsorted(found.text, np.arange(last - first))
                 out = {"anchor": [], "doc_id": [], "at": [], "words": []}
                 for i in range(first, last):
                     for p in places[i].as_py():
                         begin = starts[i - first] + p["at"]
-                        out["words"].append(short[begin:begin + p["n"] + WINDOW - 1].tobytes())
+                        out["words"].append(found.hash[begin:begin + p["n"] + WINDOW - 1].tobytes())
                         out["anchor"].append(p["anchor"])
                         out["at"].append(p["at"])
                         out["doc_id"].append(ids[i])
@@ -103,7 +103,7 @@ def cut(docs: DataFrame) -> DataFrame:
 
 def first_holders(shard: pa.Table) -> pa.Table:
     """For each passage of a shard, the least document id of each of its windows."""
-    parts = [np.frombuffer(w, np.uint32) for w in shard["words"].to_pylist()]
+    parts = [np.frombuffer(w, np.uint64) for w in shard["words"].to_pylist()]
     sizes = np.array([len(p) for p in parts])
     numbers = np.unique(np.concatenate(parts), return_inverse=True)[1] + 1
     ends = np.cumsum(sizes + 1) - 1

@@ -5,9 +5,10 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from labtrail.llm import near_duplicates, repeated_passages
+from labtrail.llm import buffers, near_duplicates, repeated_passages, words
 from labtrail.llm.fm_index import FMIndex
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -79,6 +80,18 @@ def test_repeated_passages_match_brute_force(spark, tmp_path, seed):
     assert {r[0]: tuple(r[1:]) for r in found} == expected
 
 
+def test_words_that_share_half_of_their_hash_differ(spark, tmp_path):
+    names = np.array([f"w{i}" for i in range(400_000)])
+    _, _, data, bounds = next(iter(buffers.slices(pa.array([" ".join(names)], pa.large_string()))))
+    half = words.split(data, bounds).hash >> np.uint64(32)
+    order = np.argsort(half, kind="stable")
+    at = np.flatnonzero(half[order][1:] == half[order][:-1])[0]
+    texts = [f"one two three four five six {names[order[i]]} eight nine ten eleven twelve thirteen" for i in (at, at + 1)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0]])), "doc_id long, text string")
+    found = repeated_passages.remove_repeats(docs, str(tmp_path)).collect()
+    assert {r["doc_id"]: r["n_removed"] for r in found} == {0: 0, 1: 0, 2: 13}
+
+
 def test_index_counts_every_window():
     rng = np.random.default_rng(5)
     text = np.append(rng.integers(0, 4, 499), 0)
