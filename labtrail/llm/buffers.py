@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from labtrail.llm.words import Words
+
 # Bytes and rows that are worked on at once; a longer text is worked on alone.
 MAX_BYTES, MAX_ROWS = 2 << 20, 256
 
@@ -24,3 +26,21 @@ def slices(column: pa.Array, max_rows: int = MAX_ROWS) -> Iterator[tuple[int, in
         last = min(max(last, first + 1), first + max_rows, len(whole))
         yield first, last, data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first]
         first = last
+
+
+def joined(data: np.ndarray, found: Words, kept: np.ndarray, n: int) -> pa.Array:
+    """Each of the ``n`` texts of ``data`` with its ``kept`` words only, joined by
+    one space."""
+    at = np.flatnonzero(kept)
+    text, start, end = found.text[at], found.start[at], found.end[at]
+    followed = np.append(text[1:] == text[:-1], False)[:len(at)]
+    # One byte after each word stays as the space, but for a text's last word.
+    stays = np.zeros(len(data) + 1, np.int8)
+    stays[start] = 1
+    stays[end + followed] -= 1
+    spaced = data.copy()
+    spaced[end[followed]] = 32
+    bytes_left = spaced[np.cumsum(stays[:-1], dtype=np.int8) > 0]
+    sizes = np.bincount(text, end - start + followed, n).astype(np.int64)
+    bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.string(), n, [None, pa.py_buffer(bounds), pa.py_buffer(bytes_left)])
