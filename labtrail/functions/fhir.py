@@ -53,12 +53,15 @@ def parse_document(json_text: Column | str) -> Column:
 def is_json_object(json_text: Column | str) -> Column:
     """True when the text is one complete JSON object and nothing else.
 
-    ``json_object_keys`` needs a whole object at the start but ignores what
-    follows it. Inside brackets the text must also be a list of one element.
+    Spark's JSON functions stop after the first value and accept single quotes.
+    So the object is parsed strictly, and must still be the only element of a
+    list and the only value of an object when it is put inside one.
     """
     text = _col(json_text)
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.json_object_keys(text).isNotNull() & F.coalesce(alone, F.lit(False))
+    strict = F.from_json(text, "_corrupt_record string", {"allowSingleQuotes": "false"})["_corrupt_record"].isNull()
+    in_list = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit("}")))) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull() & in_list & in_object & strict, F.lit(False))
 
 
 def authored_day(authored_on: Column | str) -> Column:

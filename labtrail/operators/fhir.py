@@ -59,7 +59,11 @@ def fhir_patient_key(fields: DataFrame) -> DataFrame:
 
 def medications_from_documents(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Documents (``json_text``) to the ``medications`` columns, one row each."""
-    parsed = fhir_json_scan(docs)
+    return medications_from_parsed(fhir_json_scan(docs), keep)
+
+
+def medications_from_parsed(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Parsed documents (``doc``) to the ``medications`` columns, one row each."""
     out = fhir_patient_key(fhir_authored_day(
         fhir_medication_fields(fhir_first_entry(fhir_entry_lists(parsed, keep), keep), keep)))
     return out.select(*keep, *MEDICATION_COLUMNS)

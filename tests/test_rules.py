@@ -45,7 +45,8 @@ def feed(spark, tmp_path):
 @pytest.mark.parametrize(("text", "whole"), [
     ('{"id": "x"}', True), (' {"id": "x"} \n', True), ('{}', True), ('{"id": "x"} trailing', False),
     ('{"id": "x"}{"id": "y"}', False), ('{"id": "x"}, {"id": "y"}', False), ('{"id": "x"', False), ("[]", False),
-    ("", False)])
+    ("", False), ('{"id": "x"}]', False), ('{"id": "x"}] trailing', False), ('{"id": "x"}}', False), ("{'id': 'x'}", False),
+    ('{"id": "x", "a": [1, {"b": null}], "a": 2}', True), ('{"id": "x", "a": "\n"}', False), ('{"id": "x", "a": }', False)])
 def test_only_one_whole_object_is_a_document(spark, text, whole):
     row = spark.createDataFrame([(text,)], "t string").select(fx.is_json_object("t"), fx.parse_document("t")).first()
     assert (bool(row[0]), row[1] is not None) == (whole, whole)
