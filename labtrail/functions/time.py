@@ -62,6 +62,17 @@ def valid_day(text: Column | str) -> Column:
     return F.when(text.rlike(r"^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
 
 
+def day_number(text: Column | str) -> Column:
+    """An 8-digit day text as a number, for joins by ranges of day texts.
+
+    Any other text gets a number too, such that a text that sorts before another
+    never has the greater number."""
+    text = _col(text)
+    digits = F.regexp_extract(text, "^[0-9]{0,8}", 0)
+    after = F.substring(text, F.length(digits) + 1, F.lit(1))
+    return F.rpad(digits, F.lit(8), F.when(after > "9", "9").otherwise("0")).cast("bigint")
+
+
 def utc_date(ts: Column | str) -> Column:
     """UTC calendar date of an instant, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))

@@ -18,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labtrail.functions.time import valid_day
-from labtrail.operators import ordered
+from labtrail.functions.time import day_number, valid_day
+from labtrail.operators import intervals, ordered
 
 DETECTED = "Detected"
 NOT_DETECTED = "Notdetected"
@@ -111,12 +111,7 @@ def meds_not_on_positive_day(medications: DataFrame, lab_obs: DataFrame) -> Data
     """Medication rows not written on a day the same patient was Detected
     (``day NOT IN (Detected days of the patient)``): a NULL day is dropped when
     the patient has any Detected day; a NULL patient is kept."""
-    detected_days = (lab_obs.where((F.col("ob_value_noted") == DETECTED) & F.col("patient_id").isNotNull())
-                     .select(F.col("patient_id").alias("_p"), F.col("ob_dt_cleaned").alias("_d")).distinct())
-    m = medications.select("resource_medicationReference_display", "patient_id", "resource_authoredOn_dt")
-    cond = (m["patient_id"] == detected_days["_p"]) & (
-        m["resource_authoredOn_dt"].isNull() | (m["resource_authoredOn_dt"] == detected_days["_d"]))
-    return m.join(detected_days, cond, "left_anti").select("resource_medicationReference_display", "patient_id")
+    return meds_not_on_positive_day_rows(medications, lab_obs).select("resource_medicationReference_display", "patient_id")
 
 
 def meds_before_negative(medications: DataFrame, lab_obs: DataFrame) -> DataFrame:
@@ -154,13 +149,14 @@ def meds_not_on_positive_day_rows(m: DataFrame, lab_obs: DataFrame) -> DataFrame
 def meds_between_positive_and_negative(medications: DataFrame, recoveries: DataFrame) -> DataFrame:
     """For each recovery, the patient's medication rows whose 8-character day
     lies from the preceding Detected day through the recovery day (as text)."""
-    rec = recoveries.select("patient_id", "positive_day", F.col("ob_dt_cleaned").alias("negative_day"))
-    meds = (medications.select(*MEDICATION_OUTPUT)
-            .where(F.col("patient_id").isNotNull() & (F.length("resource_authoredOn_dt") == 8)))
-    joined = meds.join(rec, "patient_id", "inner").where(
-        (F.col("resource_authoredOn_dt") >= F.col("positive_day"))
-        & (F.col("resource_authoredOn_dt") <= F.col("negative_day")))
-    return joined.select(*MEDICATION_OUTPUT, "positive_day", "negative_day")
+    rec = recoveries.select("patient_id", "positive_day", F.col("ob_dt_cleaned").alias("negative_day"),
+                            day_number("positive_day").alias("_from"), day_number("ob_dt_cleaned").alias("_to"))
+    meds = (medications.select(*MEDICATION_OUTPUT, day_number("resource_authoredOn_dt").alias("_day"))
+            .where(F.length("resource_authoredOn_dt") == 8))
+    # Texts other than dates may share a number, so the texts decide.
+    return (intervals.join_containing(meds, rec, ["patient_id"], "_day", "_from", "_to")
+            .where(F.col("resource_authoredOn_dt").between(F.col("positive_day"), F.col("negative_day")))
+            .select(*MEDICATION_OUTPUT, "positive_day", "negative_day"))
 
 
 def days_to_recovery(recoveries: DataFrame) -> DataFrame:
