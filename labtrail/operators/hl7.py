@@ -169,11 +169,12 @@ def ingest_stamp(df: DataFrame, at=None, name: str = "system_timestamp") -> Data
     return df.withColumn(name, F.lit(load_stamp_text(at)))
 
 
-def typed_observations(msgs: DataFrame, keep: Sequence[str] = KEEP) -> DataFrame:
+def typed_observations(msgs: DataFrame, keep: Sequence[str] = KEEP,
+                       extra: Mapping[str, tuple[int, int]] | None = None) -> DataFrame:
     """One row per ``OBX|`` line with typed columns: set id, value type, code,
     code text, value text, number (NM values that are plain decimals), units,
     reference range, abnormal flag, status, and the observation (OBX-14.1) and
-    analysis (OBX-19.1) instants."""
+    analysis (OBX-19.1) instants. ``extra`` adds texts as ``{name: (field, component)}``."""
     from labtrail.functions.time import hl7_instant
 
     lines = msgs.select(*_keep(keep), F.posexplode(h.message_lines("message_content")).alias("pos", "_seg"))
@@ -189,13 +190,14 @@ def typed_observations(msgs: DataFrame, keep: Sequence[str] = KEEP) -> DataFrame
         f(5).alias("value_text"), h.component(f(6), 1).alias("units"),
         f(7).alias("reference_range"), f(8).alias("abnormal_flag"), f(11).alias("status"),
         h.component(f(14), 1).alias("_observed"), h.component(f(19), 1).alias("_analysed"),
+        *[h.component(f(n), c).alias(name) for name, (n, c) in (extra or {}).items()],
     )
     number = F.when((F.col("value_type") == "NM") & F.col("value_text").rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"),
                     F.col("value_text").cast("double"))
     return typed.select(
         *_keep(keep), "pos", "set_id", "value_type", "code", "code_text", "value_text",
         number.alias("value_number"), "units", "reference_range", "abnormal_flag", "status",
-        hl7_instant("_observed").alias("observed_at"), hl7_instant("_analysed").alias("analysed_at"),
+        hl7_instant("_observed").alias("observed_at"), hl7_instant("_analysed").alias("analysed_at"), *(extra or {}),
     )
 
 

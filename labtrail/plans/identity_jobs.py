@@ -9,11 +9,77 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtrail.functions import hl7 as h
+from labtrail.operators.hl7 import patient_key
+from labtrail.plans import inputs
 from labtrail.plans.hl7_jobs import lab_files
 from labtrail.plans.quality_jobs import coded_result_values
-from labtrail.plans.sql_common import LAB_PARSE_CTE, with_ctes
+from labtrail.plans.sql_common import LAB_PARSE_CTE, REQUESTS_CTE, with_ctes
 from labtrail.sources import landing, stage
 
+# --- the lab patient behind a prescription --------------------------------------------------
+
+
+def patient_lookup(patients: DataFrame) -> DataFrame:
+    """One row for each text that can stand for a lab patient: ``candidate``,
+    ``match`` and ``lab_patient_id``.
+
+    ``patients`` has ``patient_id`` and ``pid_3``, the record number in it. A
+    patient's key goes before a record number of the same text. A record number of
+    several keys is ``ambiguous`` and names nobody."""
+    known = patients.where("patient_id <> ''").select("patient_id", "pid_3").distinct()
+    keys = known.select(F.col("patient_id").alias("candidate"), F.lit(0).alias("rank"), "patient_id")
+    numbers = known.where("pid_3 <> ''").select(F.col("pid_3").alias("candidate"), F.lit(1).alias("rank"), "patient_id")
+    # The least and the greatest key of each rank tell whether there are several.
+    ranked = keys.unionByName(numbers).groupBy("candidate", "rank").agg(
+        F.min("patient_id").alias("least"), F.max("patient_id").alias("most"))
+    first = ranked.groupBy("candidate").agg(F.min(F.struct("rank", "least", "most")).alias("_first"))
+    one = F.col("_first.least") == F.col("_first.most")
+    return first.select("candidate", F.when(F.col("_first.rank") == 0, "key").when(one, "identifier")
+                        .otherwise("ambiguous").alias("match"), F.when(one, F.col("_first.least")).alias("lab_patient_id"))
+
+
+def resolve_patients(requests: DataFrame, patients: DataFrame) -> DataFrame:
+    """``requests`` with ``lab_patient_id`` and ``match``, which tells how the
+    patient was found: by ``key``, by ``identifier``, or not (``ambiguous``,
+    ``none``). What counts of a ``subject_reference`` is the text after its last
+    ``Patient/`` up to the next slash, or all of it."""
+    reference = F.col("subject_reference")
+    candidate = F.when(reference.contains("Patient/"), F.substring_index(
+        F.substring_index(reference, "Patient/", -1), "/", 1)).otherwise(reference)
+    return (requests.withColumn("candidate", candidate).join(patient_lookup(patients), "candidate", "left")
+            .withColumn("match", F.coalesce("match", F.lit("none"))).drop("candidate"))
+
+
+def prescription_patient_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lab patient behind every prescription."""
+    pid = F.array_min(F.filter(h.message_lines("message_content"), lambda s: s.startswith("PID")))
+    patients = landing.lab_messages(spark, tables_dir).select(pid.alias("_pid")).select(
+        patient_key(F.col("_pid")).alias("patient_id"), h.position(F.col("_pid"), "PID", 3, 1).alias("pid_3"))
+    return resolve_patients(inputs.requests(spark, tables_dir), patients).select(
+        "file_path", "entry_index", "subject_reference", "lab_patient_id", "match")
+
+
+PRESCRIPTION_PATIENT_RESOLUTION_SQL = with_ctes(LAB_PARSE_CTE, REQUESTS_CTE) + r"""
+, keys AS (
+  SELECT DISTINCT patient_id, split_part(string_split(pid, '|')[4], '^', 1) AS pid_3 FROM lab_fields WHERE patient_id <> ''
+), candidates AS (
+  SELECT file_path, entry_index, subject_reference,
+         CASE WHEN contains(subject_reference, 'Patient/')
+              THEN string_split(string_split(subject_reference, 'Patient/')[-1], '/')[1] ELSE subject_reference END AS c
+  FROM requests
+), counted AS (
+  SELECT *, c <> '' AND EXISTS (SELECT 1 FROM keys k WHERE k.patient_id = c) AS is_key,
+         (SELECT count(DISTINCT k.patient_id) FROM keys k WHERE k.pid_3 = c AND c <> '') AS owners,
+         (SELECT min(k.patient_id) FROM keys k WHERE k.pid_3 = c) AS owner
+  FROM candidates
+)
+SELECT file_path, entry_index, subject_reference,
+       CASE WHEN is_key THEN c WHEN owners = 1 THEN owner END AS lab_patient_id,
+       CASE WHEN is_key THEN 'key' WHEN owners = 1 THEN 'identifier' WHEN owners > 1 THEN 'ambiguous' ELSE 'none' END AS match
+FROM counted
+"""
+
+
 # --- identifier clusters ------------------------------------------------------------------
 
 
