@@ -17,10 +17,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+FREE_SHUFFLES_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -76,11 +79,26 @@ def read_stage(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(path)
 
 
-def stage_and_reload(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run inside delete their shuffle files when they end, instead of
+    when Spark next collects its garbage."""
+    before = spark.conf.get(FREE_SHUFFLES_KEY, "false")
+    spark.conf.set(FREE_SHUFFLES_KEY, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(FREE_SHUFFLES_KEY, before)
+
+
+def stage_and_reload(df: DataFrame, path: str, fmt: str = "parquet", free_shuffles: bool = False) -> DataFrame:
     """Write ``df`` as a stage table and return the table read back.
 
     The returned DataFrame starts from the files, so the lineage above it is
-    cut: a later failure recomputes from the stage, not from raw input.
+    cut: a later failure recomputes from the stage, not from raw input. With
+    ``free_shuffles``, the shuffle files that the write needed go at once; this
+    suits jobs whose stages are large.
     """
-    stage_to_files(df, path, fmt)
+    with shuffles_freed(df.sparkSession) if free_shuffles else nullcontext():
+        stage_to_files(df, path, fmt)
     return read_stage(df.sparkSession, path, fmt)
