@@ -11,13 +11,17 @@ wherever they stand. Neighbouring windows with one anchor form a passage:
 
 1. Anchors that occur in one document only are dropped; their windows cannot
    repeat.
-2. The other passages are cut from the texts. Equal passages become one row
-   with the least document id, so a passage that a third of all documents share
-   is one row for each map task, not one for each document.
+2. The other passages are cut from the texts. A task keeps the words of equal
+   passages once, with the least document id, so a passage that a third of all
+   documents share is one such row for each map task, not one for each document.
 3. Passages are dealt to shards by anchor. A shard indexes them and finds the
-   least document id of each window.
+   least document id of each window. Passages of an anchor that stands in very
+   many places are cut into single windows and dealt by these, so that a common
+   phrase is no single shard.
 4. The answers go back to the documents, which drop the covered words.
 
+Each step is written before the next one begins, and its shuffle files go.
+
 Words are compared by all 64 bits of their hash. Half of them would not do: a
 passage that many documents share but for one word of their own has as many
 pairs of windows as the square of their number.
@@ -29,6 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +44,10 @@ from labtrail.sources import stage
 WINDOW, ANCHOR = 13, 4
 # Passages in a shard, about 20 words each.
 SHARD_PASSAGES = 30_000
+# Places of an anchor from which on its passages are dealt by their windows.
+COMMON = 20_000
+# Different passages that a task keeps before it passes them on.
+KEPT_PASSAGES = 50_000
 
 
 def anchors(found: words.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,30 +88,58 @@ def passages(docs: DataFrame) -> DataFrame:
 
 
 def cut(docs: DataFrame) -> DataFrame:
-    """The words of the passages listed in ``places``, as 64-bit hashes."""
+    """The passages listed in ``places``, in two kinds of rows: where each stands
+    (``passage, doc_id, at``), and what its words are (``passage, shard_key, doc_id,
+    words``), with the least document of those that a task has seen it in."""
+    schema = pa.schema([("passage", pa.binary()), ("doc_id", pa.int64()), ("at", pa.int32()), ("shard_key", pa.int64()),
+                        ("words", pa.binary())])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[bytes, list] = {}
+
+        def texts() -> pa.RecordBatch:
+            least, keys, spelled = zip(*seen.values(), strict=True) if seen else ((), (), ())
+            return pa.RecordBatch.from_pydict({"passage": list(seen), "doc_id": least, "at": [None] * len(seen),
+                                               "shard_key": keys, "words": spelled}, schema=schema)
+
         for batch in batches:
             ids, places = batch.column("doc_id").to_pylist(), batch.column("places")
             for first, last, data, bounds in buffers.slices(batch.column("text")):
                 found = words.split(data, bounds)
-                starts = np.searchsorted(found.text, np.arange(last - first))
-                out = {"anchor": [], "doc_id": [], "at": [], "words": []}
+                raw = found.hash.tobytes()
+                starts = np.searchsorted(found.text, np.arange(last - first)).tolist()
+                passage, doc_id, at = [], [], []
                 for i in range(first, last):
                     for p in places[i].as_py():
-                        begin = starts[i - first] + p["at"]
-                        out["words"].append(found.hash[begin:begin + p["n"] + WINDOW - 1].tobytes())
-                        out["anchor"].append(p["anchor"])
-                        out["at"].append(p["at"])
-                        out["doc_id"].append(ids[i])
-                yield pa.RecordBatch.from_pydict(out, schema=pa.schema(
-                    [("anchor", pa.int64()), ("doc_id", pa.int64()), ("at", pa.int32()), ("words", pa.binary())]))
-
-    return docs.mapInArrow(work, "anchor long, doc_id long, at int, words binary")
+                        whole = (p["at"], p["n"] + WINDOW - 1)
+                        parts = [(p["at"] + k, WINDOW) for k in range(p["n"])] if p["common"] else [whole]
+                        for begin, n in parts:
+                            spelled = raw[8 * (starts[i - first] + begin):8 * (starts[i - first] + begin + n)]
+                            name = xxhash.xxh3_128_digest(spelled)
+                            known = seen.get(name)
+                            if known is None:
+                                key = int.from_bytes(name[:8], "big", signed=True) if p["common"] else p["anchor"]
+                                seen[name] = [ids[i], key, spelled]
+                            elif ids[i] < known[0]:
+                                known[0] = ids[i]
+                            passage.append(name)
+                            doc_id.append(ids[i])
+                            at.append(begin)
+                yield pa.RecordBatch.from_pydict({"passage": passage, "doc_id": doc_id, "at": at, "shard_key": [None] * len(at),
+                                                  "words": [None] * len(at)}, schema=schema)
+                if len(seen) > KEPT_PASSAGES:
+                    yield texts()
+                    seen.clear()
+        yield texts()
+
+    return docs.mapInArrow(work, "passage binary, doc_id long, at int, shard_key long, words binary")
 
 
 def first_holders(shard: pa.Table) -> pa.Table:
     """For each passage of a shard, the least document id of each of its windows."""
+    shard = shard.sort_by([("passage", "ascending"), ("doc_id", "ascending")])
+    names = shard["passage"].to_pylist()
+    shard = shard.take(pa.array([i for i, name in enumerate(names) if not i or name != names[i - 1]]))
     parts = [np.frombuffer(w, np.uint64) for w in shard["words"].to_pylist()]
     sizes = np.array([len(p) for p in parts])
     numbers = np.unique(np.concatenate(parts), return_inverse=True)[1] + 1
@@ -138,42 +175,39 @@ def remove_repeats(docs: DataFrame, work_dir: str) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     every = passages(docs.where(F.col("doc_id").isNotNull()))
-    shared = (every.groupBy("anchor").agg(F.min("doc_id").alias("_a"), F.max("doc_id").alias("_b"))
-              .where("_a < _b").select("anchor"))
-    places = stage.stage_and_reload(
-        every.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "at", "n")).alias("places")), f"{work_dir}/places")
-    found = stage.stage_and_reload(
-        cut(docs.join(places, "doc_id").select("doc_id", "text", "places"))
-        .withColumn("passage", F.struct(F.xxhash64("words"), F.xxhash64(F.lit(1), "words"))), f"{work_dir}/passages")
-    distinct = found.groupBy("passage", "anchor").agg(F.min("doc_id").alias("doc_id"), F.first("words").alias("words"))
-    shards = max(1, -(-found.count() // SHARD_PASSAGES))
-    holders = (distinct.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
-               .applyInArrow(first_holders, "passage struct<col1:long,col2:long>, holders array<long>"))
-    removed = (found.select("doc_id", "at", "passage").join(holders, "passage")
-               .withColumn("windows", F.filter(F.transform("holders", lambda h, i: F.when(
-                   h < F.col("doc_id"), F.col("at") + i)), lambda w: w.isNotNull()))
-               .where(F.size("windows") > 0).groupBy("doc_id").agg(F.flatten(F.collect_set("windows")).alias("windows")))
+    shared = (every.groupBy("anchor").agg(F.min("doc_id").alias("_a"), F.max("doc_id").alias("_b"), F.count("at").alias("_n"))
+              .where("_a < _b").select("anchor", (F.col("_n") > COMMON).alias("common")))
+    places = stage.stage_and_reload(every.join(shared, "anchor").groupBy("doc_id").agg(
+        F.collect_set(F.struct("anchor", "at", "n", "common")).alias("places")), f"{work_dir}/places", free_shuffles=True)
+    found = stage.stage_and_reload(cut(docs.join(places, "doc_id").select("doc_id", "text", "places")),
+                                   f"{work_dir}/passages", free_shuffles=True)
+    spelled = found.where(F.col("words").isNotNull())
+    shards = max(1, -(-spelled.count() // SHARD_PASSAGES))
+    holders = (spelled.select("passage", "doc_id", "words", F.pmod(F.xxhash64("shard_key"), F.lit(shards)).alias("shard"))
+               .groupBy("shard").applyInArrow(first_holders, "passage binary, holders array<long>"))
+    removed = stage.stage_and_reload(
+        found.where(F.col("at").isNotNull()).select("doc_id", "at", "passage").join(holders, "passage")
+        .withColumn("windows", F.filter(F.transform("holders", lambda h, i: F.when(
+            h < F.col("doc_id"), F.col("at") + i)), lambda w: w.isNotNull()))
+        .where(F.size("windows") > 0).groupBy("doc_id").agg(F.flatten(F.collect_set("windows")).alias("windows")),
+        f"{work_dir}/removed", free_shuffles=True)
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, bounds in buffers.slices(batch.column("text")):
                 found = words.split(data, bounds)
                 starts = np.searchsorted(found.text, np.arange(last - first + 1))
-                raw = data.tobytes()
-                out = {"doc_id": batch.column("doc_id")[first:last], "text": [], "n_words": [], "n_removed": []}
+                covered = np.zeros(len(found.hash) + 1, np.int64)
                 for i, windows in enumerate(batch.column("windows")[first:last]):
-                    n = starts[i + 1] - starts[i]
-                    covered = np.zeros(n + 1, np.int64)
                     at = np.unique(windows.values.to_numpy()) if windows.is_valid else np.empty(0, np.int64)
-                    at = at[at + WINDOW <= n]
+                    at = at[at + WINDOW <= starts[i + 1] - starts[i]] + starts[i]
                     covered[at] += 1
                     covered[at + WINDOW] -= 1
-                    kept = np.flatnonzero(np.cumsum(covered[:n]) == 0) + starts[i]
-                    out["text"].append(b" ".join([raw[a:b] for a, b in zip(
-                        found.start[kept].tolist(), found.end[kept].tolist(), strict=True)]).decode())
-                    out["n_words"].append(int(n))
-                    out["n_removed"].append(int(n - len(kept)))
-                yield pa.RecordBatch.from_pydict(out)
+                kept = np.cumsum(covered[:-1]) == 0
+                n_words = np.diff(starts)
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": batch.column("doc_id")[first:last], "text": buffers.joined(data, found, kept, last - first),
+                    "n_words": n_words, "n_removed": n_words - np.bincount(found.text[kept], minlength=last - first)})
 
     return docs.join(removed, "doc_id", "left").select("doc_id", "text", "windows").mapInArrow(
         drop, "doc_id long, text string, n_words long, n_removed long")

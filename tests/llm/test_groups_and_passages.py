@@ -64,8 +64,9 @@ def test_estimate_is_close_to_the_similarity():
     assert abs(near_duplicates.estimated_similarity(one, two, size, size)[0] - 0.6) < 0.15
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_repeated_passages_match_brute_force(spark, tmp_path, seed):
+@pytest.mark.parametrize(("seed", "common"), [(1, repeated_passages.COMMON), (2, repeated_passages.COMMON), (1, 3), (2, 0)])
+def test_repeated_passages_match_brute_force(spark, tmp_path, monkeypatch, seed, common):
+    monkeypatch.setattr(repeated_passages, "COMMON", common)
     docs = made_up_docs(seed)
     words = {i: WORDS.findall(text or "") for i, text, *_ in docs}
     holder = defaultdict(lambda: 10**9)
