@@ -87,52 +87,55 @@ def passages(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(work, "anchor long, doc_id long, at int, n int")
 
 
-def cut(docs: DataFrame) -> DataFrame:
-    """The passages listed in ``places``, in two kinds of rows: where each stands
-    (``passage, doc_id, at``), and what its words are (``passage, shard_key, doc_id,
-    words``), with the least document of those that a task has seen it in."""
-    schema = pa.schema([("passage", pa.binary()), ("doc_id", pa.int64()), ("at", pa.int32()), ("shard_key", pa.int64()),
-                        ("words", pa.binary())])
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[bytes, list] = {}
-
-        def texts() -> pa.RecordBatch:
-            least, keys, spelled = zip(*seen.values(), strict=True) if seen else ((), (), ())
-            return pa.RecordBatch.from_pydict({"passage": list(seen), "doc_id": least, "at": [None] * len(seen),
-                                               "shard_key": keys, "words": spelled}, schema=schema)
-
-        for batch in batches:
-            ids, places = batch.column("doc_id").to_pylist(), batch.column("places")
-            for first, last, data, bounds in buffers.slices(batch.column("text")):
-                found = words.split(data, bounds)
-                raw = found.hash.tobytes()
-                starts = np.searchsorted(found.text, np.arange(last - first)).tolist()
-                passage, doc_id, at = [], [], []
-                for i in range(first, last):
-                    for p in places[i].as_py():
-                        whole = (p["at"], p["n"] + WINDOW - 1)
-                        parts = [(p["at"] + k, WINDOW) for k in range(p["n"])] if p["common"] else [whole]
-                        for begin, n in parts:
-                            spelled = raw[8 * (starts[i - first] + begin):8 * (starts[i - first] + begin + n)]
-                            name = xxhash.xxh3_128_digest(spelled)
-                            known = seen.get(name)
-                            if known is None:
-                                key = int.from_bytes(name[:8], "big", signed=True) if p["common"] else p["anchor"]
-                                seen[name] = [ids[i], key, spelled]
-                            elif ids[i] < known[0]:
-                                known[0] = ids[i]
-                            passage.append(name)
-                            doc_id.append(ids[i])
-                            at.append(begin)
-                yield pa.RecordBatch.from_pydict({"passage": passage, "doc_id": doc_id, "at": at, "shard_key": [None] * len(at),
-                                                  "words": [None] * len(at)}, schema=schema)
-                if len(seen) > KEPT_PASSAGES:
-                    yield texts()
-                    seen.clear()
-        yield texts()
-
-    return docs.mapInArrow(work, "passage binary, doc_id long, at int, shard_key long, words binary")
+def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[bytes, int, int, int, bytes]]]:
+    """Name, document, first word, shard key and words of the passages that are
+    listed in ``places``, for some texts at a time."""
+    for batch in batches:
+        ids, places = batch.column("doc_id").to_pylist(), batch.column("places")
+        for first, last, data, bounds in buffers.slices(batch.column("text")):
+            found = words.split(data, bounds)
+            raw = found.hash.tobytes()
+            starts = np.searchsorted(found.text, np.arange(last - first)).tolist()
+            out = []
+            for i in range(first, last):
+                for p in places[i].as_py():
+                    parts = [(p["at"], p["n"] + WINDOW - 1)]
+                    if p["common"]:
+                        parts = [(p["at"] + k, WINDOW) for k in range(p["n"])]
+                    for begin, n in parts:
+                        at = 8 * (starts[i - first] + begin)
+                        name = xxhash.xxh3_128_digest(raw[at:at + 8 * n])
+                        key = int.from_bytes(name[:8], "big", signed=True) if p["common"] else p["anchor"]
+                        out.append((name, ids[i], begin, key, raw[at:at + 8 * n]))
+            yield out
+
+
+def passage_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of each passage, once for many texts, with the least document
+    that has it among these."""
+    seen: dict[bytes, tuple[int, int, bytes]] = {}
+
+    def rows() -> pa.RecordBatch:
+        doc_id, key, spelled = zip(*seen.values(), strict=True) if seen else ((), (), ())
+        return pa.RecordBatch.from_arrays([pa.array(seen, pa.binary()), pa.array(doc_id, pa.int64()), pa.array(key, pa.int64()),
+                                           pa.array(spelled, pa.binary())], ["passage", "doc_id", "shard_key", "words"])
+
+    for found in cut(batches):
+        for name, doc_id, _, key, spelled in found:
+            if name not in seen or doc_id < seen[name][0]:
+                seen[name] = doc_id, key, spelled
+        if len(seen) > KEPT_PASSAGES:
+            yield rows()
+            seen.clear()
+    yield rows()
+
+
+def passage_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where each passage stands."""
+    for found in cut(batches):
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([f[0] for f in found], pa.binary()), pa.array([f[1] for f in found], pa.int64()),
+             pa.array([f[2] for f in found], pa.int32())], ["passage", "doc_id", "at"])
 
 
 def first_holders(shard: pa.Table) -> pa.Table:
@@ -179,14 +182,16 @@ def remove_repeats(docs: DataFrame, work_dir: str) -> DataFrame:
               .where("_a < _b").select("anchor", (F.col("_n") > COMMON).alias("common")))
     places = stage.stage_and_reload(every.join(shared, "anchor").groupBy("doc_id").agg(
         F.collect_set(F.struct("anchor", "at", "n", "common")).alias("places")), f"{work_dir}/places", free_shuffles=True)
-    found = stage.stage_and_reload(cut(docs.join(places, "doc_id").select("doc_id", "text", "places")),
-                                   f"{work_dir}/passages", free_shuffles=True)
-    spelled = found.where(F.col("words").isNotNull())
-    shards = max(1, -(-spelled.count() // SHARD_PASSAGES))
-    holders = (spelled.select("passage", "doc_id", "words", F.pmod(F.xxhash64("shard_key"), F.lit(shards)).alias("shard"))
-               .groupBy("shard").applyInArrow(first_holders, "passage binary, holders array<long>"))
+    # The texts are read again for the places of passages, as that takes less disk
+    # than to store all words of passages beside the shuffle to their shards.
+    cuttable = docs.join(places, "doc_id").select("doc_id", "text", "places")
+    shards = -(-(places.agg(F.sum(F.size("places"))).first()[0] or 1) // SHARD_PASSAGES)
+    holders = stage.stage_and_reload(
+        cuttable.mapInArrow(passage_words, "passage binary, doc_id long, shard_key long, words binary")
+        .groupBy(F.pmod(F.xxhash64("shard_key"), F.lit(shards)).alias("shard"))
+        .applyInArrow(first_holders, "passage binary, holders array<long>"), f"{work_dir}/holders", free_shuffles=True)
     removed = stage.stage_and_reload(
-        found.where(F.col("at").isNotNull()).select("doc_id", "at", "passage").join(holders, "passage")
+        cuttable.mapInArrow(passage_places, "passage binary, doc_id long, at int").join(holders, "passage")
         .withColumn("windows", F.filter(F.transform("holders", lambda h, i: F.when(
             h < F.col("doc_id"), F.col("at") + i)), lambda w: w.isNotNull()))
         .where(F.size("windows") > 0).groupBy("doc_id").agg(F.flatten(F.collect_set("windows")).alias("windows")),
