@@ -7,8 +7,12 @@ training texts, since one language can hold quite different kinds of text. The
 centroid with the highest cosine names the language. A text far from all
 centroids is rejected: its language is none of those learned.
 
+Short texts are less like any centroid than long ones, so what is far is learned
+for each length, from the training texts and pieces of them.
+
 The model is fitted on at most about ``per_language`` labelled texts of each
-language, chosen by a hash of their id, and is a few hundred kilobytes.
+language, chosen by a hash of their id. The tasks count, cluster and compare;
+Spark's driver gets a few centroids of each language, about 130 kilobytes.
 """
 
 from __future__ import annotations
@@ -17,18 +21,24 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtrail.llm import buffers, tables
+from labtrail.sources import stage
 
 SIZE = 1 << 13
 PER_LANGUAGE, CLUSTERS, ROUNDS = 800, 4, 8
 # A text is rejected below this part of the similarity that all but one in a
-# thousand training texts reach. Short texts give too little to reject them.
-REJECT, LONG_ENOUGH = 0.5, 200
+# thousand training texts of its length reach.
+REJECT, RARE = 0.6, 0.001
+# Lengths of the pieces that short texts are judged by, in letters.
+PIECES = tuple(2**k for k in range(2, 10))
 UNKNOWN = "und"
+# Holds the answer for a text until it is taken apart.
+FOUND = "_nearest_language"
 
 # Lower-case letters as they are, upper-case ones lowered, and bytes of letters
 # beyond ASCII kept; all others are a space.
@@ -42,7 +52,7 @@ class Model(NamedTuple):
     languages: list[str]  # of each centroid
     centroids: np.ndarray
     idf: np.ndarray
-    reject_below: float
+    reject_below: np.ndarray  # by length class
 
 
 def letter_groups(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -66,39 +76,66 @@ def vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return weighted / np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-9)
 
 
+def length_class(counts: np.ndarray) -> np.ndarray:
+    """Texts with about the same number of letter groups have the same class.
+    From 2,000 on more of them make no difference."""
+    return np.minimum(np.log2(counts.sum(1) + 1), 11).astype(np.int64)
+
+
+def with_pieces(data: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+    """Letter group counts of the texts, and then of pieces from their middles."""
+    yield letter_groups(data, bounds)
+    for size in PIECES:
+        middles = [data[(a + b - size) // 2:(a + b + size) // 2] for a, b in zip(bounds[:-1], bounds[1:], strict=True) if b - a > size]
+        if middles:
+            yield letter_groups(np.concatenate(middles), np.arange(len(middles) + 1) * size)
+
+
 def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE, clusters: int = CLUSTERS) -> Model:
     """Learn the languages of ``labelled`` (``doc_id, text, lang``). Rows with a
     NULL language or text are left out."""
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     share = known.groupBy("lang").agg((F.lit(per_language) / F.count(F.lit(1))).alias("_share"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
+    stage.ensure_checkpoint_dir(labelled.sparkSession)
     # One row for each language is small enough to broadcast.
-    chosen = known.join(F.broadcast(share), "lang").where(draw < F.col("_share")).select("lang", "text")
+    chosen = known.join(F.broadcast(share), "lang").where(draw < F.col("_share")).select("lang", "text").checkpoint()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, total = 0, np.zeros(SIZE, np.int64)
         for batch in batches:
             for first, last, data, bounds in buffers.slices(batch.column("text")):
-                lines = np.minimum(letter_groups(data, bounds), 65535)
-                yield pa.RecordBatch.from_pydict({
-                    "lang": batch.column("lang")[first:last],
-                    "at": [np.flatnonzero(x).astype(np.uint16).tobytes() for x in lines],
-                    "n": [x[x > 0].astype(np.uint16).tobytes() for x in lines]})
-
-    rows = sorted(map(tuple, chosen.mapInArrow(count, "lang string, at binary, n binary").collect()))
-    counts = np.zeros((len(rows), SIZE), np.float32)
-    for line, (_, at, n) in zip(counts, rows, strict=True):
-        line[np.frombuffer(at, np.uint16)] = np.frombuffer(n, np.uint16)
-    names = np.array([lang for lang, _, _ in rows], dtype=object)
-    idf = np.log((1 + len(rows)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 1
-    points = vectors(counts, idf)
-    languages, centroids = [], [np.zeros((0, SIZE), np.float32)]
-    for lang in sorted(set(names)):
-        found = cluster(points[names == lang], clusters)
-        languages += [lang] * len(found)
-        centroids.append(found)
-    whole = np.concatenate(centroids)
-    near = (points @ whole.T).max(1) if len(rows) else np.ones(1)
-    return Model(languages, whole, idf, float(REJECT * np.quantile(near, 0.001)))
+                total += (letter_groups(data, bounds) > 0).sum(0)
+                texts += last - first
+        yield pa.RecordBatch.from_pydict({"cell": np.arange(-1, SIZE), "n": np.append(texts, total)})
+
+    totals = dict(map(tuple, chosen.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n")).collect()))
+    found = np.array([totals.get(cell, 0) for cell in range(SIZE)])
+    idf = np.log((1 + totals.get(-1, 0)) / (1 + found)).astype(np.float32) + 1
+
+    def centres(texts: pa.Table) -> pa.Table:
+        column = texts.sort_by("text")["text"].combine_chunks()
+        points = np.concatenate([vectors(letter_groups(data, bounds), idf) for _, _, data, bounds in buffers.slices(column)])
+        centroids = cluster(points, clusters)
+        return pa.table({"lang": [texts["lang"][0].as_py()] * len(centroids), "at": np.arange(len(centroids)),
+                         "centroid": pa.array([c.astype(np.float32).tobytes() for c in centroids], pa.binary())})
+
+    rows = sorted(map(tuple, chosen.groupBy("lang").applyInArrow(centres, "lang string, at long, centroid binary").collect()))
+    whole = np.frombuffer(b"".join(c for *_, c in rows), np.float32).reshape(-1, SIZE)
+    shared = labelled.sparkSession.sparkContext.broadcast(whole)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, bounds in buffers.slices(batch.column("text")):
+                for counts in with_pieces(data, bounds):
+                    near = (vectors(counts, idf) @ shared.value.T).max(1)
+                    yield pa.RecordBatch.from_pydict({"length": length_class(counts), "near": near.astype(np.float64)})
+
+    limits = dict(map(tuple, chosen.mapInArrow(compare, "length long, near double").where("length > 0").groupBy("length").agg(
+        F.percentile_approx("near", RARE, 10_000)).collect())) if rows else {0: 1.0}
+    lengths = sorted(limits)
+    by_length = np.interp(np.arange(12), lengths, [REJECT * limits[n] for n in lengths])
+    return Model([lang for lang, *_ in rows], whole, idf, by_length)
 
 
 def cluster(points: np.ndarray, clusters: int) -> np.ndarray:
@@ -113,38 +150,40 @@ def cluster(points: np.ndarray, clusters: int) -> np.ndarray:
     return centroids
 
 
-def identify(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with ``lang_pred``, ``score`` (cosine to the nearest centroid, 0
-    to 1) and ``rejected``.
-
-    A text that is NULL or has no letter is ``und`` with a score of 0, and
-    rejected. A tie goes to the language that comes first by name. Without any
-    learned language every text is rejected.
-    """
+def nearest_language(docs: DataFrame, model: Model) -> Column:
+    """``lang, score, rejected`` of the column ``text``, as a struct."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("struct<lang:string,score:double>")
-    def nearest(texts):
-        import pandas as pd
-
-        languages, centroids, idf, _ = shared.value
-        out = pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0})
+    @F.pandas_udf("struct<lang:string,score:double,rejected:boolean>")
+    def nearest(texts: pd.Series) -> pd.DataFrame:
+        languages, centroids, idf, reject_below = shared.value
+        out = pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0, "rejected": True})
         if languages:
-            best, cosines = np.zeros(len(texts), int), np.zeros(len(texts))
+            best, cosines, least = np.zeros(len(texts), int), np.zeros(len(texts)), np.zeros(len(texts))
             for first, last, data, bounds in buffers.slices(pa.array(texts, pa.large_string(), from_pandas=True)):
-                near = vectors(letter_groups(data, bounds), idf) @ centroids.T
+                counts = letter_groups(data, bounds)
+                near = vectors(counts, idf) @ centroids.T
                 best[first:last], cosines[first:last] = near.argmax(1), near.max(1)
+                least[first:last] = reject_below[length_class(counts)]
             out["lang"], out["score"] = np.array(languages, dtype=object)[best], np.clip(cosines, 0, 1)
+            out["rejected"] = cosines < least
         return out
 
-    has_letter = F.coalesce(F.regexp_like("text", F.lit(r"\p{L}")), F.lit(False))
-    found = docs.withColumn("_near", nearest("text")).withColumn("_letter", has_letter)
-    score = F.when(F.col("_letter"), F.col("_near.score")).otherwise(0.0)
-    return (found.withColumn("lang_pred", F.when(F.col("_letter"), F.col("_near.lang")).otherwise(UNKNOWN))
-            .withColumn("score", score)
-            .withColumn("rejected", (F.col("lang_pred") == UNKNOWN) | (
-                (F.col("score") < model.reject_below) & (F.length("text") >= LONG_ENOUGH)))
-            .drop("_near", "_letter"))
+    nothing = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
+    return F.when(F.regexp_like("text", F.lit(r"\p{L}")), nearest("text")).otherwise(nothing)
+
+
+def identify(docs: DataFrame, model: Model) -> DataFrame:
+    """``docs`` with ``lang_pred``, ``score`` (cosine to the nearest centroid, 0
+    to 1) and ``rejected``, which replace columns of these names.
+
+    A text that is NULL or has no letter is ``und`` with a score of 0, and
+    rejected. A tie goes to the language that comes first by name. Without any
+    learned language every text is rejected.
+    """
+    found = docs.withColumn(FOUND, nearest_language(docs, model))
+    return found.withColumns({"lang_pred": F.col(FOUND)["lang"], "score": F.col(FOUND)["score"],
+                              "rejected": F.col(FOUND)["rejected"]}).drop(FOUND)
 
 
 def held_out(remainder: int, of: int) -> Column:
@@ -162,6 +201,6 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_known(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows in none of the languages that its own labels
-    (``lang``) teach. All columns stay."""
-    found = identify(docs, fit(docs)).where(~F.col("rejected"))
-    return found.select(*[F.col(f"`{c}`") for c in docs.columns])
+    (``lang``) teach, and without NULL texts and those without a letter. All
+    columns stay as they are, and so do repeated rows."""
+    return docs.withColumn(FOUND, nearest_language(docs, fit(docs))).where(~F.col(FOUND)["rejected"]).drop(FOUND)

@@ -69,8 +69,21 @@ def test_languages_of_unseen_texts(spark):
     found = language.identify(spark.createDataFrame(unseen, "lang string, text string, score string"), model).collect()
     assert np.mean([r["lang"] == r["lang_pred"] for r in found]) > 0.95
     assert all(r["lang_pred"] == "und" and r["rejected"] and r["score"] == 0 for r in found if r["lang"] == "und")
-    stranger = spark.createDataFrame([("ξψω жщ " * 60,), ("the thing on there " * 20,)], "text string")
-    assert [r["rejected"] for r in language.identify(stranger, model).collect()] == [True, False]
+    latin = texts("kwa zu mbi po yek vux", 20, 3)
+    strangers = [*latin, *(" ".join(latin) for _ in range(2)), "ξψω жщ " * 60, "Пример короткого текста"]
+    known = ["the thing on there " * 20, "erthing the on"]
+    found = language.identify(spark.createDataFrame([(t,) for t in strangers + known], "text string"), model).collect()
+    assert [r["rejected"] for r in found] == [True] * len(strangers) + [False] * len(known)
+
+
+def test_keeping_known_languages_keeps_all_columns(spark):
+    rows = [(i, t, "aa", i, "mine", None) for i, t in enumerate(texts("the ing er on th", 80, 1))]
+    odd = [(100, None, "aa", 1, "", ""), (101, "", None, 1, "", ""), (102, "жщ ψω жщщ ωψ", None, 1, "", ""), rows[0]]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string, score int, lang_pred string, rejected string")
+    kept = language.keep_known(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(str, kept.collect())) == sorted(map(str, docs.where("doc_id < 100").collect()))
+    assert language.keep_known(docs.limit(0)).count() == 0
 
 
 def test_toxic_texts_that_were_held_out(spark, tmp_path):
