@@ -271,9 +271,16 @@ def open_places(places: DataFrame, groups: DataFrame, to_hub: DataFrame, sets: D
 
 def drop_near_duplicates(docs: DataFrame, work_dir: str, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates: the one with the
-    least id. All columns stay."""
-    kept = find_groups(docs, work_dir, percent).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    least id. All columns stay. Of rows equal in id and text one stays; rows with
+    a NULL id are no group and stay if any of them does."""
+    kept = find_groups(docs, work_dir, percent).where("kept").select("doc_id").distinct().alias("kept")
+    mark = "_text_of_near_duplicate"
+    # Rows are dealt by id for the join already, so those that repeat one meet without another shuffle.
+    named = (docs.where(F.col("doc_id").isNotNull()).alias("docs").join(kept, F.col("docs.doc_id") == F.col("kept.doc_id"), "left_semi")
+             .withColumn(mark, F.xxhash64("text")).dropDuplicates(["doc_id", mark]).drop(mark))
+    nameless = docs.where(F.col("doc_id").isNull()).alias("docs").join(
+        kept, F.col("docs.doc_id").eqNullSafe(F.col("kept.doc_id")), "left_semi")
+    return named.union(nameless)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
