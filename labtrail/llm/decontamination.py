@@ -175,10 +175,9 @@ def occurrences(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, str
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
     """``docs`` without the rows whose text holds a benchmark item. All columns
     stay, and so do NULL and empty texts."""
-    found = (occurrences(docs.select("doc_id", "text"), benchmark, **options)
-             .select(F.col("doc_id").alias("_found_id"), F.col("text_hash").alias("_found_text")).distinct())
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_found_id"))
-                     & (F.xxhash64("text") == F.col("_found_text")), "left_anti")
+    found = occurrences(docs.select("doc_id", "text"), benchmark, **options).select("doc_id", "text_hash").distinct()
+    return docs.alias("docs").join(found.alias("found"), F.col("docs.doc_id").eqNullSafe(F.col("found.doc_id"))
+                                   & (F.xxhash64("docs.text") == F.col("found.text_hash")), "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
