@@ -154,17 +154,21 @@ def fit(labelled: DataFrame, work_dir: str, max_rows: int = MAX_ROWS) -> Model:
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` with ``score``, the probability from 0 to 1 that ``text`` is
-    toxic. Texts that are NULL or empty are scored like texts without findings."""
+    toxic. It replaces a column of that name; all others stay as they are. Texts
+    that are NULL or empty are scored like texts without findings."""
     if model.trees is None:
         return docs.withColumn("score", F.lit(model.base_rate))
-    raw = model.trees.transform(with_features(docs, model.lexicon)).withColumn(
+    rest = [c for c in docs.columns if c != "score"]
+    # Packed away, as the models add columns of their own.
+    packed = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in rest]).alias("row"))
+    raw = model.trees.transform(with_features(packed, model.lexicon)).withColumn(
         "raw", vector_to_array("probability")[1])
     # Isotonic steps tie many texts; a small part of the raw output orders them.
     if model.calibration is None:
         found = raw.withColumn("score", F.col("raw"))
     else:
         found = model.calibration.transform(raw).withColumn("score", 0.98 * F.col("score") + 0.02 * F.col("raw"))
-    return found.select(*[F.col(c) for c in docs.columns if c != "score"], "score")
+    return found.select("row.*", "score")
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
