@@ -196,7 +196,8 @@ def take_mix(docs: DataFrame, **options: object) -> DataFrame:
 
     A document is one row for each time it is taken whole, and one more row with
     the words of its taken ranges, if any. All columns stay; ``size`` (words of
-    the document), ``target`` and ``taken`` (words of the row) are added.
+    the document), ``target`` and ``taken`` (words of the row) are added, or
+    replace columns of these names.
 
     Shares are worked out on ids and sizes alone. Rows equal in id, source and
     text share one answer.
@@ -208,12 +209,14 @@ def take_mix(docs: DataFrame, **options: object) -> DataFrame:
               .where((F.col("passes") > 0) | (F.size("ranges") > 0))
               .select("_id", "_text", F.struct("size", "target", "passes", "ranges").alias("_share")))
     kept = docs.drop("size", "target", "taken")
-    joined = kept.join(shares, F.col("doc_id").eqNullSafe(F.col("_id")) & (mark == F.col("_text")))
+    # Packed away, so that no column of the caller meets one of ours.
+    packed = kept.select(F.struct(*[F.col(f"`{c}`") for c in kept.columns]).alias("_row"), "doc_id", "text", mark.alias("_mark"))
+    joined = packed.join(shares, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_mark") == F.col("_text")))
     ranges = F.col("_share.ranges")
     whole = F.struct(F.col("text").alias("text"), F.col("_share.size").alias("taken"))
     part = F.struct(cut_words(F.col("text"), ranges).alias("text"), words_in(ranges).alias("taken"))
     copies = F.concat(F.array_repeat(whole, F.col("_share.passes")),
                       F.when(F.size(ranges) > 0, F.array(part)).otherwise(F.array_repeat(whole, 0)))
-    names = [F.col("_copy.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in kept.columns]
+    names = [F.col("_copy.text").alias("text") if c == "text" else F.col(f"_row.`{c}`") for c in kept.columns]
     return joined.withColumn("_copy", F.explode(copies)).select(
         *names, "_share.size", "_share.target", "_copy.taken")
