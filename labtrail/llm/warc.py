@@ -92,14 +92,19 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     gives an empty index.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    keyed = pages.select("page_id", "url", "html", F.sha1(payload).alias("_sha1"),
-                         F.octet_length(payload).cast("long").alias("payload_bytes"))
+    digest, size = F.sha1(payload).alias("_sha1"), F.octet_length(payload).cast("long").alias("payload_bytes")
+    # Pages with one payload meet by their ids and digests alone. The html is then
+    # brought in by page, so that a frequent payload is not read by a single task.
+    keyed = pages.select("page_id", digest, size).distinct()
     stored = keyed.groupBy("_sha1", "payload_bytes").agg(F.max("page_id").alias("_stored"))
     again = (F.col("payload_bytes") >= min_revisit_bytes) & ~F.col("page_id").eqNullSafe(F.col("_stored"))
-    rows = (keyed.join(stored, ["_sha1", "payload_bytes"])
-            .select("page_id", "url", "payload_bytes", "_sha1", F.when(again, "revisit").otherwise("response")
-                    .alias("record_type"), F.when(again, F.col("_stored")).alias("refers_to"),
-                    F.when(~again, F.col("html")).alias("html")))
+    decided = keyed.join(stored, ["_sha1", "payload_bytes"]).select(
+        F.col("page_id").alias("_page"), F.col("_sha1").alias("_payload"), F.when(again, F.col("_stored")).alias("refers_to"),
+        F.when(again, "revisit").otherwise("response").alias("record_type"))
+    rows = (pages.select("page_id", "url", "html", digest, size)
+            .join(decided, F.col("page_id").eqNullSafe(F.col("_page")) & (F.col("_sha1") == F.col("_payload")))
+            .select("page_id", "url", "payload_bytes", "_sha1", "record_type", "refers_to",
+                    F.when(F.col("record_type") == "response", F.col("html")).alias("html")))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         archive, out, at = f"{folder}/{uuid.uuid4().hex}.warc", None, 0
