@@ -14,27 +14,36 @@ from labtrail.sources import stage
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in none of the languages that the labels teach."""
+    """Drop documents in none of the languages that the labels teach.
+
+    NULL texts and texts without a letter go too. Repeated rows stay."""
     return language.keep_known(docs)
 
 
 def unique_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates.
+
+    Of repeated rows one stays. Texts without words are no group and stay."""
     return near_duplicates.drop_near_duplicates(docs, stage.new_work_dir(spark, "near-duplicates"))
 
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold items of the ``benchmark`` table."""
+    """Drop documents that hold items of the ``benchmark`` table.
+
+    NULL and empty texts hold none. Repeated rows share one answer."""
     return decontamination.drop_contaminated(docs, tables.read(spark, tables_dir, "benchmark"))
 
 
 def no_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace credentials in texts by a placeholder."""
+    """Replace credentials in texts by a placeholder. All rows stay, those with a
+    NULL or empty text as they are."""
     return secret_scan.redact(docs)
 
 
 def balanced_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take from each source the words that the training mix has room for."""
+    """Take from each source the words that the training mix has room for.
+
+    NULL is a source of its own. Texts without words add nothing and go."""
     return mixing.take_mix(docs)
 
 
