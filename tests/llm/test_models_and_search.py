@@ -1,10 +1,14 @@
 """Page text, top-k search and the fitted classifiers."""
 
+import re
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from labtrail.llm import language, page_text, topk, toxicity
+from labtrail.llm import language, page_text, tables, topk, toxicity
+from support import tables_dir
 
 STORY = "The quick fox is in the house, and it was on the way to the market with you."
 MORE = "It is a good day for the fox and the dog, and they are at the river with him."
@@ -31,6 +35,40 @@ def test_main_text(page, text):
     assert page_text.main_text(page) == text
 
 
+TAGS = "apple pear plum fig lime kiwi grape melon peach mango " * 4
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    # A block of links goes, and lends its label to the short one beside it.
+    (f"<article><p>{STORY}</p><p>{MORE}</p><p><a href=x>{STORY}</a></p><p>See also</p><p><a>{MORE}</a></p></article>", f"{STORY}\n\n{MORE}"),
+    # Words without a sentence go with what is around them.
+    (f"<p>{STORY}</p><p>{TAGS}</p><p>{MORE}</p>", f"{STORY}\n\n{TAGS.strip()}\n\n{MORE}"),
+    (f"<p>{STORY}</p><p>{MORE}</p><ul><li><a>{MORE}</a></li><li>{TAGS}</li><li><a>{MORE}</a></li></ul>", f"{STORY}\n\n{MORE}"),
+    # Menus lend nothing to a heading or to a last short paragraph.
+    (f"<nav>Home</nav><h1>Short head</h1><p>{STORY}</p><p>The end.</p><footer>c</footer>", f"Short head\n\n{STORY}\n\nThe end."),
+    ("<p>1 < 2 and </> <é> \"5\" <b", '1 < 2 and </> <é> "5"'), ("<b title=\"x>shown</b>", "shown"),
+])
+def test_blocks_are_judged_by_their_text(page, text):
+    assert page_text.main_text(page) == text
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div>", "<form><p>x", "<b></p>x", "<a \"' ", "< ", "<!-- x ", "<a '>", "<article><b>y</p>"])
+def test_time_for_broken_pages_grows_with_their_length(part):
+    def seconds(size: int) -> float:
+        page = "<div>" * (size // 50) + part * (size // len(part) // 2)
+        start = time.process_time()
+        page_text.main_text(page)
+        return time.process_time() - start
+
+    assert seconds(800_000) < 8 * max(seconds(200_000), 0.05)
+
+
+def test_article_tags_are_not_needed(spark):
+    pages = [r.html for r in tables.read(spark, tables_dir("0.01"), "pages").collect()]
+    bare = [re.sub("</?(article|main)[^>]*>", "", page) for page in pages]
+    assert np.mean([page_text.main_text(a) == page_text.main_text(b) for a, b in zip(pages, bare, strict=True)]) >= 0.9
+
+
 @pytest.mark.parametrize("k", [1, 5])
 def test_top_k_matches_brute_force(spark, tmp_path, k):
     rng = np.random.default_rng(k)
