@@ -21,6 +21,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 FREE_SHUFFLES_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -74,6 +75,22 @@ def stage_to_files(df: DataFrame, path: str, fmt: str = "parquet",
     writer.save(path)
 
 
+# Column and number of the folders that a table is split over by a key, so that
+# a job reads or replaces only those that it needs.
+BUCKET, BUCKETS = "_bucket", 64
+
+
+def write_buckets(df: DataFrame, key: str, path: str) -> None:
+    """Replace the table at ``path`` with ``df``, split by a hash of ``key``."""
+    bucket = F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+    stage_to_files(df.withColumn(BUCKET, bucket), path, partition_by=[BUCKET])
+
+
+def buckets_of(df: DataFrame) -> list[int]:
+    """The buckets that rows of ``df`` are in."""
+    return [row[0] for row in df.select(BUCKET).distinct().collect()]
+
+
 def read_stage(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a stage table back with the schema stored in its files."""
     return spark.read.format(fmt).load(path)

@@ -21,6 +21,7 @@ from labtrail.functions.time import hl7_instant_minutes
 from labtrail.operators import cohort
 from labtrail.operators.fhir import MEDICATION_COLUMNS, medications_from_documents
 from labtrail.plans.pipelines import lab_obs_from_files
+from labtrail.sources import stage
 from labtrail.sources.landing import COVID_GLOB
 
 LAB_LANDING_SCHEMA = T.StructType([
@@ -38,7 +39,8 @@ LAB_OBS_STREAM_COLUMNS = ("message_id", "arrived_at", "patient_id", "message_typ
 
 def read_landing_stream(spark: SparkSession, landing: str, schema: T.StructType,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landing folder of Parquet files as a stream, oldest files first."""
+    """A landing folder of Parquet files as a stream, oldest files first. With
+    ``max_files_per_trigger``, a backlog is taken in batches of so many files."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -53,21 +55,22 @@ def _start(df: DataFrame, sink: str, checkpoint: str, available_now: bool, mode:
 
 
 def start_message_ingest(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                         glob: str | None = COVID_GLOB, available_now: bool = True) -> StreamingQuery:
+                         glob: str | None = COVID_GLOB, available_now: bool = True,
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append ``lab_obs`` rows (with ``arrived_at``, without the raw text and
     stamp) for every new lab file matching ``glob`` to the Parquet folder
     ``sink``. Spark's file sink commits each batch once, so a restart neither
     loses nor repeats files."""
-    stream = read_landing_stream(spark, landing, LAB_LANDING_SCHEMA)
+    stream = read_landing_stream(spark, landing, LAB_LANDING_SCHEMA, max_files_per_trigger)
     rows = lab_obs_from_files(stream, glob, keep=("arrived_at",)).select(*LAB_OBS_STREAM_COLUMNS)
     return _start(rows, sink, checkpoint, available_now)
 
 
 def start_document_ingest(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append one ``medications`` row (with ``file_path`` and ``arrived_at``)
     per new FHIR document to the Parquet folder ``sink``."""
-    stream = read_landing_stream(spark, landing, RX_LANDING_SCHEMA)
+    stream = read_landing_stream(spark, landing, RX_LANDING_SCHEMA, max_files_per_trigger)
     rows = medications_from_documents(stream, keep=("file_path", "arrived_at"))
     return _start(rows.select("file_path", "arrived_at", *MEDICATION_COLUMNS), sink, checkpoint, available_now)
 
@@ -86,13 +89,14 @@ def windowed_result_counts(stream: DataFrame) -> DataFrame:
 
 
 def start_windowed_result_counts(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                                 available_now: bool = True) -> StreamingQuery:
+                                 available_now: bool = True,
+                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep per-day result counts for every lab file, however late it lands.
 
     No watermark is set: a late file must still update its day, and the state
     is one row per (day, class), bounded by the calendar. Each batch emits the
     full result (complete mode), which replaces the Parquet folder ``sink``."""
-    counts = windowed_result_counts(read_landing_stream(spark, landing, LAB_LANDING_SCHEMA))
+    counts = windowed_result_counts(read_landing_stream(spark, landing, LAB_LANDING_SCHEMA, max_files_per_trigger))
 
     def replace(batch: DataFrame, _batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(sink)
@@ -104,31 +108,38 @@ def start_windowed_result_counts(spark: SparkSession, landing: str, sink: str, c
 
 
 def start_recovery_detection(spark: SparkSession, landing: str, state_dir: str, checkpoint: str,
-                             glob: str | None = COVID_GLOB, available_now: bool = True) -> StreamingQuery:
+                             glob: str | None = COVID_GLOB, available_now: bool = True,
+                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Maintain recoveries as lab files arrive, correcting earlier output.
 
     Per micro-batch:
 
-    1. the batch's narrow history rows are stored under ``history/batch_id=N``;
+    1. the batch's narrow history rows are stored under ``history/batch_id=N``,
+       in buckets of patients;
     2. for the patients in the batch, recoveries are recomputed over their
        whole stored history (a late row can cancel or create a recovery
        anywhere in it) and stored under ``recoveries/batch_id=N``, together
-       with the patient list under ``touched/batch_id=N``.
+       with the patient list under ``touched/batch_id=N``. Only the buckets of
+       these patients are read.
 
     The current answer for a patient is the recovery set of the latest batch
     that touched it (``current_recoveries``). Every write replaces its own
     batch folder, so a replayed batch after a restart changes nothing.
     """
-    stream = read_landing_stream(spark, landing, LAB_LANDING_SCHEMA)
+    stream = read_landing_stream(spark, landing, LAB_LANDING_SCHEMA, max_files_per_trigger)
     rows = lab_obs_from_files(stream, glob).select(*cohort.HISTORY_COLUMNS).where(F.col("patient_id").isNotNull())
 
     def update(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{state_dir}/history/batch_id={batch_id}")
-        touched = session.read.parquet(f"{state_dir}/history/batch_id={batch_id}").select("patient_id").distinct()
-        touched.write.mode("overwrite").parquet(f"{state_dir}/touched/batch_id={batch_id}")
+        stage.write_buckets(batch, "patient_id", f"{state_dir}/history/batch_id={batch_id}")
+        # Schemas are given, as an empty batch leaves no file to take one from.
+        columns = ", ".join(f"{c} string" for c in cohort.HISTORY_COLUMNS) + f", {stage.BUCKET} int"
+        arrived = session.read.schema(columns).parquet(f"{state_dir}/history/batch_id={batch_id}")
+        arrived.select("patient_id", stage.BUCKET).distinct().write.mode("overwrite").parquet(
+            f"{state_dir}/touched/batch_id={batch_id}")
         touched = session.read.parquet(f"{state_dir}/touched/batch_id={batch_id}")
-        history = (session.read.parquet(f"{state_dir}/history").where(F.col("batch_id") <= batch_id)
+        stored = session.read.schema(f"{columns}, batch_id long").parquet(f"{state_dir}/history")
+        history = (stored.where((F.col("batch_id") <= batch_id) & F.col(stage.BUCKET).isin(stage.buckets_of(touched)))
                    .select(*cohort.HISTORY_COLUMNS).join(touched, "patient_id", "left_semi"))
         recoveries = cohort.recovery_events(history).select("patient_id", "message_id", "ob_dt_cleaned")
         recoveries.write.mode("overwrite").parquet(f"{state_dir}/recoveries/batch_id={batch_id}")

@@ -74,3 +74,16 @@ def test_patients_are_found_by_key_before_record_number(spark):
                                            spark.createDataFrame(patients, "patient_id string, pid_3 string")).collect()
     assert len(found) == 2 * len(wanted)
     assert {r.subject_reference: (r.match, r.lab_patient_id) for r in found} == wanted
+
+
+def test_a_merge_writes_only_the_buckets_it_changes(spark, tmp_path):
+    row = lambda i, hour, value: (f"file {i}", dt.datetime(2024, 1, 1, hour), "P", "ORU", "", "", "", value)
+    columns = ", ".join(f"{c} {'timestamp' if c == 'arrived_at' else 'string'}" for c in stage_jobs.UPSERT_COLUMNS)
+    table = str(tmp_path)
+    stage_jobs.merge_into_table(table, spark.createDataFrame([row(i, 5, "first") for i in range(300)], columns), 1)
+    for _ in range(2):  # a merge that is run again changes nothing
+        stage_jobs.merge_into_table(table, spark.createDataFrame([row(7, 6, "later"), row(8, 4, "too old"), row(999, 1, "new")], columns), 2)
+    found = {r.message_id: r.ob_value_noted for r in stage_jobs.latest_buckets(spark, table, 2).collect()}
+    assert found == {f"file {i}": "first" for i in range(300)} | {"file 7": "later", "file 999": "new"}
+    assert len(list((tmp_path / "table" / "version=1").glob("_bucket=*"))) > 50
+    assert 1 <= len(list((tmp_path / "table" / "version=2").glob("_bucket=*"))) <= 3
