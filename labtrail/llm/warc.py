@@ -1,7 +1,8 @@
 """Web archives: WARC files with an index that is made first.
 
 Writing gives one archive per partition and an index row per record: archive,
-offset, length, URL, digest. Readers choose records by the index alone, sort
+offset, length, URL, digest. Each record is compressed by itself, as the format
+recommends, so that it can be read alone. Readers choose records by the index alone, sort
 their byte ranges and read ranges that lie close together in one go.
 
 A payload that occurs more than once is stored once. The record with the
@@ -16,6 +17,7 @@ that were kept, so a lost executor leaves at most an unused file.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import uuid
@@ -37,6 +39,7 @@ RECORDS = ("page_id long, url string, payload_bytes long, payload_digest string,
 ID = "urn:page:"
 # Ranges closer than this are read together, up to the second size.
 MAX_GAP, MAX_READ = 64 << 10, 8 << 20
+COMPRESSION = 3
 
 
 def shared_file(path: str) -> tuple[fs.FileSystem, str]:
@@ -66,9 +69,9 @@ def record(page: dict, payload: bytes) -> bytes:
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
 
 
-def parse(data: memoryview) -> dict:
+def parse(data: bytes) -> dict:
     """Page id, payload facts and payload of one record."""
-    head, _, rest = bytes(data).partition(b"\r\n\r\n")
+    head, _, rest = data.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     body = rest[:int(fields["Content-Length"])]
     http, _, payload = body.partition(b"\r\n\r\n")
@@ -107,12 +110,12 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
                     F.when(F.col("record_type") == "response", F.col("html")).alias("html")))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        archive, out, at = f"{folder}/{uuid.uuid4().hex}.warc", None, 0
+        archive, out, at = f"{folder}/{uuid.uuid4().hex}.warc.gz", None, 0
         for batch in batches:
             index = []
             for page in batch.to_pylist():
                 page["payload_digest"] = base64.b32encode(bytes.fromhex(page["_sha1"])).decode()
-                data = record(page, (page["html"] or "").encode())
+                data = gzip.compress(record(page, (page["html"] or "").encode()), COMPRESSION, mtime=0)
                 if out is None:
                     system, path = shared_file(archive)
                     system.create_dir(path.rpartition("/")[0])
@@ -154,7 +157,7 @@ def read_records(selected: DataFrame) -> DataFrame:
         system, path = shared_file(archive)
         with system.open_input_file(path) as source:
             data = memoryview(source.read_at(sum(ranges[-1][1:]) - first, first))
-        return pa.RecordBatch.from_pylist([parse(data[at - first:at - first + size]) for _, at, size in ranges],
+        return pa.RecordBatch.from_pylist([parse(gzip.decompress(data[at - first:at - first + size])) for _, at, size in ranges],
                                           schema=schema(RECORDS))
 
     ordered = (selected.select("archive", "offset", "length").repartitionByRange("archive", "offset")
