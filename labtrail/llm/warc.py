@@ -119,7 +119,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
                 if out is None:
                     system, path = shared_file(archive)
                     system.create_dir(path.rpartition("/")[0])
-                    out = system.open_output_stream(path)
+                    out = system.open_output_stream(path, compression=None)  # records are compressed already
                 out.write(data)
                 index.append(page | {"archive": archive, "offset": at, "length": len(data)})
                 at += len(data)
