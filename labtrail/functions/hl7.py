@@ -25,8 +25,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Line terminators accepted between segments.
-LINE_BREAKS = r"\r\n|\r|\n"
+# Line terminators between segments: CR, LF or CRLF. Several in a row count as
+# one, as empty lines are dropped.
+LINE_BREAKS = r"[\r\n]+"
 
 # Ordered result labels of the recovery logic; the first one found as a
 # case-sensitive substring of a message's values is its result class.

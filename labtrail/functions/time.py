@@ -1,8 +1,8 @@
 """Time expressions: HL7 timestamps, day texts and load stamps.
 
 HL7 v2 times are ``yyyyMMdd[HHmm[ss[.f]]]`` with an optional ``+hhmm`` or
-``-hhmm`` UTC offset. They are turned into instants with ``try_to_timestamp``
-on an ISO text that always carries a zone (``Z`` when the text had no offset),
+``-hhmm`` UTC offset. They are turned into instants with ``try_cast``
+on an ISO text that always carries an offset (``+0000`` when the text had none),
 so the result does not depend on the session time zone and malformed or
 impossible values become NULL instead of failing the job.
 """
@@ -15,11 +15,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Date digits, optional hour-minute, optional seconds with fraction, offset.
-_HL7_TS_OPTIONAL_TIME = r"^(\d{8})(?:(\d{4})(?:(\d{2})(?:\.(\d+))?)?)?([+-]\d{4})?$"
+_HL7_TS_OPTIONAL_TIME = r"^\d{8}(?:\d{4}(?:\d{2}(?:\.\d+)?)?)?(?:[+-]\d{4})?$"
 # The same, with hour and minute required (message send times).
-_HL7_TS_MINUTES = r"^(\d{8})(\d{4})(?:(\d{2})(?:\.(\d+))?)?([+-]\d{4})?$"
+_HL7_TS_MINUTES = r"^\d{12}(?:\d{2}(?:\.\d+)?)?(?:[+-]\d{4})?$"
 
-_ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -28,22 +27,17 @@ def _col(c: Column | str) -> Column:
 
 
 def _hl7_instant(text: Column, pattern: str) -> Column:
-    def grp(i: int) -> Column:
-        return F.regexp_extract(text, pattern, i)
-
-    date, hm, ss, frac, off = grp(1), grp(2), grp(3), grp(4), grp(5)
-    hm = F.when(hm == "", F.lit("0000")).otherwise(hm)
-    ss = F.when(ss == "", F.lit("00")).otherwise(ss)
-    frac6 = F.rpad(F.substring(frac, 1, 6), 6, "0")
-    zone = F.when(off == "", F.lit("Z")).otherwise(
-        F.concat(F.substring(off, 1, 3), F.lit(":"), F.substring(off, 4, 2))
-    )
+    # Texts of another form become '', which is no time. Without conditions, Spark
+    # computes the parts that occur more than once only once.
+    known = F.regexp_extract(text, pattern, 0)
+    local = F.substring_index(F.substring_index(known, "+", 1), "-", 1)
+    digits = F.rpad(F.substring(local, 1, 14), 14, "0")
+    offset = F.substring(F.concat(F.substring(known, F.length(local) + 1, F.lit(5)), F.lit("+0000")), 1, 5)
     iso = F.concat(
-        F.substring(date, 1, 4), F.lit("-"), F.substring(date, 5, 2), F.lit("-"),
-        F.substring(date, 7, 2), F.lit("T"), F.substring(hm, 1, 2), F.lit(":"),
-        F.substring(hm, 3, 2), F.lit(":"), ss, F.lit("."), frac6, zone,
-    )
-    return F.when(text.rlike(pattern), F.try_to_timestamp(iso, F.lit(_ISO_FORMAT)))
+        F.substring(digits, 1, 4), F.lit("-"), F.substring(digits, 5, 2), F.lit("-"), F.substring(digits, 7, 2),
+        F.lit("T"), F.substring(digits, 9, 2), F.lit(":"), F.substring(digits, 11, 2), F.lit(":"),
+        F.substring(digits, 13, 2), F.substring(local, 15, 7), offset)
+    return iso.try_cast("timestamp")
 
 
 def hl7_instant(text: Column | str) -> Column:
