@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from labtrail.functions import hl7 as h
-from labtrail.functions.time import hl7_instant_minutes
+from labtrail.functions.time import hl7_instant_minutes, utc_date
 from labtrail.operators import cohort
 from labtrail.operators.fhir import MEDICATION_COLUMNS, medications_from_documents
 from labtrail.plans.pipelines import lab_obs_from_files
@@ -76,16 +76,18 @@ def start_document_ingest(spark: SparkSession, landing: str, sink: str, checkpoi
 
 
 def windowed_result_counts(stream: DataFrame) -> DataFrame:
-    """Counts per one-day UTC window of the send time (MSH-7) and result class."""
+    """Counts per one-day UTC window of the send time (MSH-7) and result class.
+
+    Messages without a send time are left out by their count, after grouping: a
+    filter on the time would parse every message a second time."""
     lines = stream.select(h.message_lines("message_content").alias("_lines"))
-    parts = lines.select(
-        hl7_instant_minutes(h.position(h.first_segment("_lines", "MSH"), "MSH", 7, 1)).alias("sent_at"),
-        h.result_class(h.observation_summary(F.array_sort(h.segments_with_tag("_lines", "OBX")))).alias(
-            "ob_value_noted"))
-    counted = (parts.where(F.col("sent_at").isNotNull())
-               .groupBy(F.window("sent_at", "1 day"), "ob_value_noted").agg(F.count(F.lit(1)).alias("messages")))
-    return counted.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                          "ob_value_noted", "messages")
+    segments = lines.select(h.first_segment("_lines", "MSH").alias("_msh"), h.sorted_segments("_lines", "OBX").alias("_obx"))
+    values = segments.select(utc_date(hl7_instant_minutes(h.position("_msh", "MSH", 7, 1))).alias("_day"),
+                             h.observation_summary("_obx").alias("_values"))
+    counted = (values.groupBy("_day", h.result_class("_values").alias("ob_value_noted"))
+               .agg(F.count("_day").alias("messages")).where("messages > 0"))
+    midnight = lambda days_on: F.timestamp_seconds((F.unix_date("_day") + days_on).cast("long") * 86_400)
+    return counted.select(midnight(0).alias("window_start"), midnight(1).alias("window_end"), "ob_value_noted", "messages")
 
 
 def start_windowed_result_counts(spark: SparkSession, landing: str, sink: str, checkpoint: str,

@@ -31,3 +31,8 @@ def test_times_are_read_without_conditions(spark):
     assert found == {text: (at, at if text != "20240229" else None) for text, at in cases.items()}
     # Spark does not share what repeats inside the branches of a condition.
     assert "CASE" not in plan_of(times)
+
+
+def test_window_counts_split_a_message_once(spark):
+    lab = spark.read.parquet(os.path.join(data_root(), "sf0.001", "lab_messages.parquet"))
+    assert plan_of(ingest.windowed_result_counts(lab)).count("split(message_content") == 1
