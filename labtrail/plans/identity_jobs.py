@@ -245,5 +245,7 @@ def result_text_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every coded result wording seen in lab files with its occurrences and a
     label learnt from the curated result wordings."""
     counts = coded_result_values(spark, tables_dir).groupBy("value").agg(F.count(F.lit(1)).alias("occurrences"))
+    # The wordings are read several times below, the lab files only here.
+    counts = stage.stage_and_reload(counts, f"{stage.new_work_dir(spark, 'wordings')}/counts")
     labelled = classify_wordings(counts.select("value"), landing.result_labels(spark, tables_dir))
     return counts.join(labelled, "value").select("value", "occurrences", "predicted_label")

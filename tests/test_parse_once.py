@@ -36,3 +36,8 @@ def test_times_are_read_without_conditions(spark):
 def test_window_counts_split_a_message_once(spark):
     lab = spark.read.parquet(os.path.join(data_root(), "sf0.001", "lab_messages.parquet"))
     assert plan_of(ingest.windowed_result_counts(lab)).count("split(message_content") == 1
+
+
+def test_wordings_are_counted_before_they_are_compared(spark):
+    labelled = identity_jobs.result_text_classifier(spark, os.path.join(data_root(), "sf0.001"))
+    assert not [path for path in labelled.inputFiles() if "lab_messages" in path]
