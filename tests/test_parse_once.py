@@ -41,3 +41,15 @@ def test_window_counts_split_a_message_once(spark):
 def test_wordings_are_counted_before_they_are_compared(spark):
     labelled = identity_jobs.result_text_classifier(spark, os.path.join(data_root(), "sf0.001"))
     assert not [path for path in labelled.inputFiles() if "lab_messages" in path]
+
+
+def test_resource_times_are_read_by_a_cast(spark):
+    resources = spark.createDataFrame([("2024-05-01T13:09:10.250000Z",), (None,)], "effectiveDateTime string")
+    fields = resources.select("effectiveDateTime", *[
+        F.lit(None).cast(kind).alias(name) for name, kind in (
+            field.split(":", 1) for field in ("identifier:array<struct<system:string,value:string>>", "status:string", f"code:{export_jobs.CODED}",
+                                              "subject:struct<reference:string>", "valueQuantity:struct<value:double,unit:string>",
+                                              f"valueCodeableConcept:{export_jobs.CODED}", "valueString:string"))])
+    found = export_jobs.observation_fields(fields)
+    assert [r.effective for r in found.select("effective").collect()] == [dt.datetime(2024, 5, 1, 13, 9, 10, 250000), None]
+    assert "gettimestamp" not in plan_of(found)
