@@ -225,15 +225,22 @@ def result_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("observations"), F.countDistinct("message_id").alias("files"))
 
 
+# An observation line whose status, field 11, is C.
+CORRECTED_LINE = r"^OBX\|(?:[^|]*\|){10}C(?:\||\z)"
+
+
 def corrected_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files re-sent with corrected (status ``C``) observations: the result class
     of the first and of the latest delivery."""
-    lines = h.message_lines("message_content")
-    has_c = F.exists(lines, lambda s: s.startswith("OBX|") & (h.field_or_empty(s, "OBX", 11) == "C"))
-    noted = h.result_class(h.observation_summary(h.sorted_segments(lines, "OBX")))
-    # Each delivery is reduced to its class at the scan; no text is shuffled.
-    lab = landing.lab_messages(spark, tables_dir).select(
-        "file_path", "arrived_at", F.struct(noted.alias("noted"), has_c.alias("corrected")).alias("_found"))
+    # Each delivery is reduced to its class at the scan; no text is shuffled. The steps
+    # are columns of their own, so that Spark parses a message once.
+    sorted_obx = landing.lab_messages(spark, tables_dir).select(
+        "file_path", "arrived_at", h.sorted_segments(h.message_lines("message_content"), "OBX").alias("_obx"))
+    values = sorted_obx.select(
+        "file_path", "arrived_at", h.observation_summary("_obx").alias("_values"),
+        F.exists("_obx", lambda s: s.rlike(CORRECTED_LINE)).alias("_corrected"))
+    lab = values.select("file_path", "arrived_at", F.struct(
+        h.result_class("_values").alias("noted"), F.col("_corrected").alias("corrected")).alias("_found"))
     ends = lab.groupBy("file_path").agg(
         F.min("arrived_at").alias("first_arrived_at"), F.max("arrived_at").alias("corrected_arrived_at"),
         F.min_by("_found", "arrived_at").alias("_first"), F.max_by("_found", "arrived_at").alias("_last"))

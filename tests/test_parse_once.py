@@ -38,6 +38,11 @@ def test_window_counts_split_a_message_once(spark):
     assert plan_of(ingest.windowed_result_counts(lab)).count("split(message_content") == 1
 
 
+def test_corrected_results_split_a_message_once(spark):
+    corrected = quality_jobs.corrected_results(spark, os.path.join(data_root(), "sf0.001"))
+    assert plan_of(corrected).count("split(message_content") == 1
+
+
 def test_wordings_are_counted_before_they_are_compared(spark):
     labelled = identity_jobs.result_text_classifier(spark, os.path.join(data_root(), "sf0.001"))
     assert not [path for path in labelled.inputFiles() if "lab_messages" in path]
