@@ -75,3 +75,16 @@ def test_loose_files_are_written_once(spark, tmp_path):
 def test_files_stay_below_their_folder(spark, tmp_path, path):
     with pytest.raises(Exception, match="not a path below the folder"):
         loose_files.write_loose_files(spark.createDataFrame([(path, "x")], "file_path string, text string"), f"file://{tmp_path}")
+
+
+def test_folders_are_listed_by_tasks(spark, tmp_path, monkeypatch):
+    """Spark's own file readers keep every file name on the driver."""
+    names = ["a/b/c/ORU_Covid_1.txt", "a/ORU_Covid_2.txt", "a/d e/ORU_Covid_3.txt", "a/b/other.txt", "_a/ORU_Covid_4.txt", ".ORU_Covid_5.txt"]
+    for name in names:
+        (tmp_path / "feed" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "feed" / name).write_bytes(b"MSH|" + name.encode() + b"\r\n")
+    monkeypatch.setattr(type(spark.read), "text", None)
+    for folder in (str(tmp_path / "feed"), f"file:{tmp_path}/feed", f"file://{tmp_path}/feed"):
+        found = {r.message_id: r.message_content for r in landing.scan_hl7_files(spark, folder).collect()}
+        assert found == {f"file://{tmp_path}/feed/{name}": f"MSH|{name}\r\n" for name in names[:3]}
+    assert landing.scan_fhir_files(spark, str(tmp_path / "feed" / "a"), "*", recursive=False).count() == 1
